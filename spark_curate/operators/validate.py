@@ -71,16 +71,25 @@ def field_error(field: str, missing: Column, wrong_type: Column | None = None) -
     return err
 
 
-def judge(df: DataFrame, keep: list[str], missing: dict | None = None, wrong_type: dict | None = None) -> DataFrame:
+def judge(
+    df: DataFrame,
+    keep: list[str],
+    missing: dict | None = None,
+    wrong_type: dict | None = None,
+    malformed: Column | None = None,
+) -> DataFrame:
     """Apply every rule; returns keep columns, accepted, errors, first_error and the nine fields.
 
     Accepted rows have entity, title, city, both dates and request_id stripped;
     rejected rows keep their stored values.  ``missing`` and ``wrong_type`` map a
     field to a Column that flags it; by default a field is missing when null.
+    A row flagged by ``malformed`` gets the single error 'malformed'.
     """
     missing = missing or {f: F.col(f).isNull() for f in FIELDS}
     wrong_type = wrong_type or {}
     errors = F.array_compact(F.array(*[field_error(f, missing[f], wrong_type.get(f)) for f in FIELDS]))
+    if malformed is not None:
+        errors = F.when(malformed, F.array(F.lit("malformed"))).otherwise(errors)
     judged = df.select(*keep, *FIELDS, errors.alias("errors"))
     accepted = F.size("errors") == 0
     cleaned = [
