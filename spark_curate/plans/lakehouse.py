@@ -157,9 +157,10 @@ def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer.table_scan(spark, ws.path("lake", "silver_final"))
 
 
-def lakehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze, silver, all change batches, both gold tables, and a refused extra-column append."""
-    t, ws = Tables(spark, tables_dir), Workspace(spark)
+def build_lakehouse(spark: SparkSession, t: Tables, ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Bronze, silver, all change batches, both gold tables and a refused extra-column append.
+
+    Returns (gold rows, final silver)."""
     silver = _silver(spark, t, ws)
     final, _ = apply_change_batches(spark, silver, t.read("event_changes"), ws)
     layer.table_overwrite(final, ws.path("lake", "silver_final"))
@@ -167,7 +168,12 @@ def lakehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold = write_gold(spark, final, ws)
     if not refused_append_holds(spark, ws):
         raise layer.SchemaMismatchError("an append with an extra column was not refused")
-    return gold
+    return gold, final
+
+
+def lakehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows counted over silver after every change batch."""
+    return build_lakehouse(spark, Tables(spark, tables_dir), Workspace(spark))[0]
 
 
 def count_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
