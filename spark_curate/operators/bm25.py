@@ -1,23 +1,38 @@
 """Okapi BM25 as joins over a postings table.
 
-The index is three tables: postings (term, chunk, tf, len), terms (df and
-floored IDF) and corpus statistics attached as scalar subqueries.  Search joins
-each question's distinct terms to the postings of those terms only, sums the
-contributions per (question, chunk) with map-side combining, and keeps the top k
-per question with a window limit that Spark applies before the shuffle.
-Chunks that match nothing score 0; the first k chunks in corpus order are added
-as zero-score candidates, which is exact whenever the IDF floor is non-negative.
+The index is a postings table (term, chunk, tf, len), a terms table (df and
+floored IDF, with corpus statistics attached as scalar subqueries) and a forward
+index holding each chunk's (term, tf) list in one row.  Search broadcasts the
+questions' term weights (size-checked, in blocks) and scores the forward index
+task by task with pandas: a chunk's terms are all in its own row, so each task
+computes complete scores and emits only each question's best candidates; no
+(question, chunk) table is shuffled, however common a term is.  Chunks that
+match nothing score 0; the first k chunks in corpus order are added as
+zero-score candidates, which is exact whenever the IDF floor is non-negative.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_curate.functions import text
 
+# Executors run this module's task functions without importing the package:
+# they are pickled by value along with the code they call.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MARGIN = 1e-6  # keeps candidates whose 6-decimal rounding could still tie the k-th score
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 CORPUS_ORDER = ["doc_order", "chunk_no"]
 
 
@@ -26,6 +41,7 @@ class BM25Index:
     postings: DataFrame  # term, chunk_id, doc_order, chunk_no, tf, len
     terms: DataFrame  # term, df, idf, n_chunks, mean_len
     chunks: DataFrame  # chunk_id, doc_order, chunk_no, len
+    forward: DataFrame | None = None  # chunk_id, doc_order, chunk_no, len, terms: array<struct<term, tf>>
 
 
 def build_index(chunks: DataFrame, tokens: DataFrame, epsilon: float = 0.25) -> BM25Index:
@@ -52,7 +68,10 @@ def build_index(chunks: DataFrame, tokens: DataFrame, epsilon: float = 0.25) ->
         n_chunks.alias("n_chunks"),
         mean_len.alias("mean_len"),
     )
-    return BM25Index(postings, terms, chunk_info)
+    forward = postings.groupBy("chunk_id", *CORPUS_ORDER, "len").agg(
+        F.collect_list(F.struct("term", "tf")).alias("terms")
+    )
+    return BM25Index(postings, terms, chunk_info, forward)
 
 
 def query_terms(queries: DataFrame, id_col: str = "query_id", text_col: str = "query_text") -> DataFrame:
@@ -61,22 +80,66 @@ def query_terms(queries: DataFrame, id_col: str = "query_id", text_col: str = "q
     return toks.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("qtf"))
 
 
-def search(index: BM25Index, queries: DataFrame, k: int = 6, k1: float = 1.5, b: float = 0.75,
-           pad: bool = True, id_col: str = "query_id", text_col: str = "query_text") -> DataFrame:
-    """Top k chunks per query: (query_id, chunk_id, score, rank), ties in corpus order."""
+def _weights(index: BM25Index, queries: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(query_id, term, w): qtf times idf for every known query term."""
     qt = query_terms(queries, id_col, text_col)
-    stats = index.terms.select("term", "idf", "mean_len")
-    weighted = qt.join(stats, "term")
-    hits = weighted.join(index.postings, "term").select(
-        id_col,
-        "chunk_id",
-        *CORPUS_ORDER,
-        (
-            F.col("qtf") * F.col("idf") * F.col("tf") * (k1 + 1)
-            / (F.col("tf") + k1 * (1 - b + b * F.col("len") / F.col("mean_len")))
-        ).alias("part"),
+    return qt.join(index.terms.select("term", "idf"), "term").select(
+        F.col(id_col).alias("query_id"), "term", (F.col("qtf") * F.col("idf")).alias("w")
     )
-    scored = hits.groupBy(id_col, "chunk_id", *CORPUS_ORDER).agg(F.sum("part").alias("score"))
+
+
+def _score_batches(weights: pd.DataFrame, mean_len: float, k: int, k1: float, b: float):
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            rows = pdf[["chunk_id", "doc_order", "chunk_no", "len", "terms"]].explode("terms", ignore_index=True)
+            rows = rows[rows["terms"].notna()]
+            if len(rows) == 0:
+                continue
+            rows["term"] = [t["term"] for t in rows["terms"]]
+            rows["tf"] = np.array([t["tf"] for t in rows["terms"]], dtype=np.float64)
+            hits = rows.drop(columns="terms").merge(weights, on="term")
+            if len(hits) == 0:
+                continue
+            tf = hits["tf"].to_numpy()
+            norm = k1 * (1 - b + b * hits["len"].to_numpy(dtype=np.float64) / mean_len)
+            hits["part"] = hits["w"].to_numpy() * tf * (k1 + 1) / (tf + norm)
+            scored = hits.groupby(["query_id", "chunk_id", "doc_order", "chunk_no"], as_index=False)["part"].sum()
+            kth = scored.groupby("query_id")["part"].transform(lambda s: s.nlargest(k).iloc[-1])
+            keep = scored[scored["part"] >= kth - MARGIN]
+            yield keep.rename(columns={"part": "score"})[["query_id", "chunk_id", "doc_order", "chunk_no", "score"]]
+
+    return run
+
+
+def search(index: BM25Index, queries: DataFrame, k: int = 6, k1: float = 1.5, b: float = 0.75,
+           pad: bool = True, id_col: str = "query_id", text_col: str = "query_text",
+           max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Top k chunks per query: (query_id, chunk_id, score, rank), ties in corpus order."""
+    spark = queries.sparkSession
+    forward = index.forward
+    if forward is None:
+        forward = index.postings.groupBy("chunk_id", *CORPUS_ORDER, "len").agg(
+            F.collect_list(F.struct("term", "tf")).alias("terms"))
+    weights = _weights(index, queries, id_col, text_col)
+    n_weights = weights.count()
+    mean_len = float(index.terms.select("mean_len").first()[0] or 1.0) if n_weights else 1.0
+    schema = "query_id long, chunk_id string, doc_order long, chunk_no int, score double"
+    parts = []
+    n_blocks = max(1, math.ceil(n_weights * 64 / max_broadcast_bytes))
+    for blk in range(n_blocks if n_weights else 0):
+        part = weights if n_blocks == 1 else weights.where(F.pmod(F.hash("query_id"), F.lit(n_blocks)) == blk)
+        pdf = part.toPandas()
+        if len(pdf) == 0:
+            continue
+        parts.append(forward.mapInPandas(_score_batches(pdf, mean_len, k, k1, b), schema))
+    scored = None
+    for p in parts:
+        scored = p if scored is None else scored.unionByName(p)
+    if scored is None:
+        scored = spark.createDataFrame([], schema)
+    scored = scored.withColumnRenamed("query_id", id_col)
     if pad:
         floor_negative = index.terms.where(F.col("idf") < 0).limit(1).count() > 0
         width = k

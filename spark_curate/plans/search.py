@@ -60,6 +60,7 @@ class Corpus:
                 postings=self._stored("postings", built.postings),
                 terms=self._stored("terms", built.terms),
                 chunks=self._stored("chunk_lengths", built.chunks),
+                forward=self._stored("forward", built.forward),
             )
         return self._index
 
