@@ -44,19 +44,37 @@ class BM25Index:
     forward: DataFrame | None = None  # chunk_id, doc_order, chunk_no, len, terms: array<struct<term, tf>>
 
 
+def term_frequencies(tokens: DataFrame) -> DataFrame:
+    """(chunk_id, term, tf) from tokenize's output: one pass over the tokens."""
+    return tokens.groupBy("chunk_id", F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
+
+
 def build_index(chunks: DataFrame, tokens: DataFrame, epsilon: float = 0.25) -> BM25Index:
-    """Postings, term statistics and chunk lengths from chunk_sentences' and tokenize's outputs.
+    """Postings, term statistics, chunk lengths and the forward index from chunk_sentences' and tokenize's outputs."""
+    return index_from_frequencies(chunks, term_frequencies(tokens), epsilon)
+
+
+def index_from_frequencies(chunks: DataFrame, tf: DataFrame, epsilon: float = 0.25) -> BM25Index:
+    """The index from (chunk_id, term, tf); a chunk's length is the sum of its term frequencies.
 
     raw idf = ln(N - df + 0.5) - ln(df + 0.5); a negative raw idf is replaced by
     epsilon times the mean raw idf over all distinct terms.
     """
-    lengths = tokens.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("len"))
-    chunk_info = chunks.select("chunk_id", *CORPUS_ORDER).join(lengths, "chunk_id", "left").withColumn(
-        "len", F.coalesce(F.col("len"), F.lit(0))
+    per_chunk = tf.groupBy("chunk_id").agg(
+        F.collect_list(F.struct("term", "tf")).alias("terms"), F.sum("tf").alias("len")
     )
+    forward = chunks.select("chunk_id", *CORPUS_ORDER).join(per_chunk, "chunk_id", "left").select(
+        "chunk_id", *CORPUS_ORDER, F.coalesce(F.col("len"), F.lit(0)).cast("long").alias("len"),
+        F.coalesce(F.col("terms"), F.array().cast("array<struct<term:string,tf:bigint>>")).alias("terms"),
+    )
+    return index_from_forward(forward, tf, epsilon)
+
+
+def index_from_forward(forward: DataFrame, tf: DataFrame, epsilon: float = 0.25) -> BM25Index:
+    """Term statistics and postings from a stored forward index and its term frequencies."""
+    chunk_info = forward.select("chunk_id", *CORPUS_ORDER, "len")
     n_chunks = chunk_info.agg(F.count(F.lit(1))).scalar()
     mean_len = chunk_info.agg(F.avg("len")).scalar()
-    tf = tokens.groupBy("chunk_id", F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
     postings = tf.join(chunk_info, "chunk_id").select("term", "chunk_id", *CORPUS_ORDER, "tf", "len")
     dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     raw = dfs.withColumn("raw_idf", F.log(n_chunks - F.col("df") + 0.5) - F.log(F.col("df") + 0.5))
@@ -68,9 +86,6 @@ def build_index(chunks: DataFrame, tokens: DataFrame, epsilon: float = 0.25) ->
         n_chunks.alias("n_chunks"),
         mean_len.alias("mean_len"),
     )
-    forward = postings.groupBy("chunk_id", *CORPUS_ORDER, "len").agg(
-        F.collect_list(F.struct("term", "tf")).alias("terms")
-    )
     return BM25Index(postings, terms, chunk_info, forward)
 
 

@@ -55,13 +55,11 @@ class Corpus:
     @property
     def index(self) -> bm25.BM25Index:
         if self._index is None:
-            built = bm25.build_index(self.chunks, self.tokens())
-            self._index = bm25.BM25Index(
-                postings=self._stored("postings", built.postings),
-                terms=self._stored("terms", built.terms),
-                chunks=self._stored("chunk_lengths", built.chunks),
-                forward=self._stored("forward", built.forward),
-            )
+            tf = self._stored("term_frequencies", bm25.term_frequencies(self.tokens()))
+            built = bm25.index_from_frequencies(self.chunks, tf)
+            forward = self._stored("forward", built.forward)
+            staged = bm25.index_from_forward(forward, tf)
+            self._index = bm25.BM25Index(staged.postings, self._stored("terms", staged.terms), staged.chunks, forward)
         return self._index
 
     @property
