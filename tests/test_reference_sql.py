@@ -37,6 +37,9 @@ JOBS = {
     "count_by_type": lakehouse.count_by_type,
     "top_groups": lakehouse.top_groups,
     "top_valid_cities": lakehouse.top_valid_cities,
+    "merge_upsert": lakehouse.merge_upsert,
+    "lookup_keys": lakehouse.lookup_keys,
+    "gold_layer": lakehouse.gold_layer,
     "render_documents": search.render_documents,
     "chunk_sentences": search.chunk_sentences,
     "tokenize": search.tokenize,
@@ -61,6 +64,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n in {
     "validate_split", "silver_layer", "quality_report", "dedup_by_key", "dedup_exact", "profile_duplicates",
-    "top_valid_cities", "render_documents", "rule_date", "rule_pattern", "tokenize", "chunk_sentences"}])
+    "top_valid_cities", "render_documents", "rule_date", "rule_pattern", "tokenize", "chunk_sentences",
+    "bm25_search", "knn_exact", "rrf_fuse", "merge_upsert", "gold_layer"}])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), odd, reference_sql(name))
