@@ -62,3 +62,23 @@ def test_knn_approx_probing_every_cell_equals_exact(spark):
     approx = {(r["query_id"], r["rank"]): r["chunk_id"] for r in
               vectors.knn_approx(assigned, cells, qs, n_probe=6, rows_per_task=40).collect()}
     assert approx == exact
+
+
+def test_knn_approx_recall_on_the_registry_vectors(spark, sf001):
+    from spark_curate.plans.search import Corpus, _cells
+
+    c = Corpus.open(spark, sf001)
+    exact = {(r["query_id"], r["chunk_id"]) for r in c.dense().collect()}
+    cells = _cells(c)
+    approx_rows = vectors.knn_approx(vectors.assign_cells(c.collection, cells), cells, c.queries).collect()
+    approx = {(r["query_id"], r["chunk_id"]) for r in approx_rows}
+    per_query = {}
+    for q, ch in exact:
+        per_query.setdefault(q, []).append((q, ch) in approx)
+    recall = sum(sum(v) / len(v) for v in per_query.values()) / len(per_query)
+    assert recall >= 0.9
+    assert len(approx_rows) == len(exact)
+    scores = {(r["query_id"], r["chunk_id"]): r["score"] for r in c.dense().collect()}
+    for r in approx_rows:
+        if (r["query_id"], r["chunk_id"]) in scores:
+            assert r["score"] == pytest.approx(scores[(r["query_id"], r["chunk_id"])], rel=1e-6)
