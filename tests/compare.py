@@ -13,7 +13,7 @@ import duckdb
 PLANS = os.path.join(os.path.dirname(__file__), os.pardir, "spark_curate", "plans")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(PLANS, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 

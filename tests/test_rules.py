@@ -59,7 +59,7 @@ def test_validate_split_errors_in_field_order(spark):
     assert out[1]["first_error"] == "missing:entity" and out[1]["title"] == "  "
 
 
-def test_key_checks_treat_nulls_as_in_the_contract(spark):
+def test_key_checks_null_handling(spark):
     df = spark.createDataFrame(
         [(None, "x"), (None, "y"), ("GOV-2026-0001", "x"), ("GOV-2026-0001", None)], "request_id string, city string"
     )

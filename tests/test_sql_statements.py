@@ -1,11 +1,11 @@
-"""Each query with a reference SQL statement returns the same multiset of rows as DuckDB over the same tables."""
+"""Each query with an SQL statement of its result returns the same multiset of rows as DuckDB over the same tables."""
 
 import os
 
 import pytest
 
 from spark_curate.plans import gate, lakehouse, records, search
-from tests.compare import PLANS, assert_same, reference_sql
+from tests.compare import PLANS, assert_same, expected_sql
 
 JOBS = {
     "rule_required": records.rule_required,
@@ -58,13 +58,13 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(JOBS[name](spark, sf001), sf001, reference_sql(name))
+def test_matches_expected_sql(spark, sf001, name):
+    assert_same(JOBS[name](spark, sf001), sf001, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n in {
     "validate_split", "silver_layer", "quality_report", "dedup_by_key", "dedup_exact", "profile_duplicates",
     "top_valid_cities", "render_documents", "rule_date", "rule_pattern", "tokenize", "chunk_sentences",
     "bm25_search", "knn_exact", "rrf_fuse", "merge_upsert", "gold_layer"}])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    assert_same(JOBS[name](spark, odd), odd, reference_sql(name))
+def test_matches_expected_sql_on_odd_rows(spark, odd, name):
+    assert_same(JOBS[name](spark, odd), odd, expected_sql(name))
