@@ -11,6 +11,14 @@ from pyspark.sql.types import StructType
 from spark_curate.session import Workspace
 
 
+#: Rows turned into Python objects at once; a Spark batch holds up to 10,000.
+ROWS = 500
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS))
+
+
 def with_batch_columns(df: DataFrame, reads: list[str], adds: str, compute: Callable[..., list]) -> DataFrame:
     """Add the columns ``adds`` (a DDL schema) that ``compute`` makes from the columns ``reads``.
 
@@ -25,7 +33,7 @@ def with_batch_columns(df: DataFrame, reads: list[str], adds: str, compute: Call
     types = [_arrow_type(f.dataType.typeName()) for f in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             made = compute(*(batch.column(c).to_pylist() for c in reads))
             arrays = [batch.column(c) for c in kept] + [pa.array(v, t) for v, t in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=kept + [f.name for f in added])

@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
-from itertools import pairwise, starmap
+from itertools import pairwise
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -33,7 +34,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 #: Pieces whose tokens are remembered by each Python worker, and the longest such piece.
-CACHED_PIECES, CACHED_LENGTH = 500_000, 64
+CACHED_PIECES, CACHED_LENGTH = 100_000, 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -43,23 +44,37 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class BytePairs:
-    """A vocabulary ready to encode and decode; ``source`` is the JSON text of a tokenizers file."""
+class TokenTable:
+    """The bytes of all tokens, one after the other; ``source`` is the JSON text of a tokenizers file."""
 
     def __init__(self, source: str):
         data, letters = json.loads(source), byte_letters()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
+        self.as_bytes = lambda token: bytes(letters[c] for c in token)
+        self.merges = data["model"]["merges"]
         self.added = {t["content"]: t["id"] for t in data["added_tokens"]}
-        ids = {as_bytes(token): i for token, i in data["model"]["vocab"].items() if token not in self.added}
-        by_id = {i: token for token, i in ids.items()} | {i: text.encode() for text, i in self.added.items()}
+        self.ids = {self.as_bytes(token): i for token, i in data["model"]["vocab"].items() if token not in self.added}
+        by_id = {i: token for token, i in self.ids.items()} | {i: text.encode() for text, i in self.added.items()}
         tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
         self.size = [len(t) for t in tokens]
         self.offsets = np.concatenate([[0], np.cumsum(self.size)])
         self.table = np.frombuffer(b"".join(tokens), np.uint8)
 
+    def decode(self, packed: bytes) -> str:
+        ids = np.frombuffer(packed, "<u4").astype(np.int64)
+        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
+        before = np.cumsum(sizes) - sizes
+        return self.table[np.repeat(starts - before, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")
+
+
+class BytePairs(TokenTable):
+    """A vocabulary ready to encode."""
+
+    def __init__(self, source: str):
+        super().__init__(source)
+        ids = self.ids
         self.rank, self.parts, self.made = {}, {}, {}
-        for rank, merge in enumerate(data["model"]["merges"]):
-            left, right = (as_bytes(x) for x in (merge if isinstance(merge, list) else merge.split(" ")))
+        for rank, merge in enumerate(self.merges):
+            left, right = (self.as_bytes(x) for x in (merge if isinstance(merge, list) else merge.split(" ")))
             pair, whole = (ids[left], ids[right]), ids[left + right]
             self.rank.setdefault(pair, rank)
             self.parts.setdefault(whole, pair)
@@ -71,8 +86,10 @@ class BytePairs:
             self.search.add_word(token.decode("latin-1"), i)
             self.shorter[i] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), None)
         self.search.make_automaton()
-        self.fits = lru_cache(1 << 20)(self._fits)
-        self.cache: dict[str, bytes] = {}
+        self.fits = lru_cache(1 << 17)(self._fits)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        del self.merges, self.ids
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that stood at one edge of ``token`` while it was merged, with the rank that ended each."""
@@ -96,37 +113,38 @@ class BytePairs:
         return True
 
     def encode_word(self, word: str) -> list[int]:
-        data = word.encode().decode("latin-1")
-        greedy = [token for _, token in self.search.iter_long(data)]
-        if all(starmap(self.fits, pairwise(greedy))):
-            return greedy
-        longest: list[int | None] = [None] * (len(data) + 1)
-        for end, token in self.search.iter(data):
-            longest[end + 1 - self.size[token]] = token
+        data = word if word.isascii() else word.encode().decode("latin-1")
+        longest, fits, shorter, size = self.search.iter_long, self.fits, self.shorter, self.size
         tokens: list[int] = []
-        dead, at, token = set(), 0, longest[0]
-        while at < len(data):
-            while token is not None and (at + self.size[token] in dead or tokens and not self.fits(tokens[-1], token)):
-                token = self.shorter[token]
+        ahead = longest(data)  # the longest tokens one after the other, right for most words
+        dead, at, last, token = None, 0, None, next(ahead)[1]
+        while True:
+            while token is not None and (last is not None and not fits(last, token) or dead and at + size[token] in dead):
+                token, ahead = shorter[token], None
             if token is None:  # nothing fits behind the last token here
+                dead = dead or set()
                 dead.add(at)
                 token = tokens.pop()
-                at -= self.size[token]
-                token = self.shorter[token]
-            else:
-                tokens.append(token)
-                at += self.size[token]
-                token = longest[at]
-        return tokens
+                at -= size[token]
+                last, token = tokens[-1] if tokens else None, shorter[token]
+                continue
+            tokens.append(token)
+            at += size[token]
+            if at == len(data):
+                return tokens
+            last, token = token, next(ahead or longest(data, at))[1]
 
     def _packed(self, piece: str) -> bytes:
-        found = self.cache.get(piece)
+        """The ids of a piece that was not met lately."""
+        found = self.older.get(piece)
         if found is None:
-            found = np.array([i for word in WORDS.findall(piece) for i in self.encode_word(word)], "<u4").tobytes()
-            if len(piece) <= CACHED_LENGTH:
-                if len(self.cache) >= CACHED_PIECES:
-                    self.cache.clear()
-                self.cache[piece] = found
+            words = [piece] if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()) else WORDS.findall(piece)
+            ids = [i for word in words for i in self.encode_word(word)]
+            found = pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= CACHED_LENGTH:
+            if len(self.recent) >= CACHED_PIECES:  # pieces that are not met again are forgotten
+                self.recent, self.older = {}, self.recent
+            self.recent[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:
@@ -134,18 +152,12 @@ class BytePairs:
         for mark, i in self.added.items():
             if mark in text:
                 return np.array([i], "<u4").tobytes().join(self.encode(part) for part in text.split(mark))
-        return b"".join(map(self._packed, PIECES.findall(text)))
-
-    def decode(self, packed: bytes) -> str:
-        ids = np.frombuffer(packed, "<u4").astype(np.int64)
-        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
-        before = np.cumsum(sizes) - sizes
-        return self.table[np.repeat(starts - before, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")
+        return b"".join([self.recent.get(piece) or self._packed(piece) for piece in PIECES.findall(text)])
 
 
-@lru_cache(1)
-def _loaded(source: Broadcast) -> BytePairs:
-    return BytePairs(source.value)
+@lru_cache(1)  # by content, so that one vocabulary is held once however many jobs a worker serves
+def _loaded(kind: type[TokenTable], source: str) -> TokenTable:
+    return kind(source)
 
 
 def _shared(df: DataFrame, vocabulary_file: str) -> Broadcast:
@@ -163,7 +175,7 @@ def encode_texts(df: DataFrame, vocabulary_file: str, text: str = "text") -> Dat
     source = _shared(df, vocabulary_file)
 
     def encode(texts: list[str | None]) -> list[list]:
-        pairs = _loaded(source)
+        pairs = _loaded(BytePairs, source.value)
         ids = [pairs.encode(t or "") for t in texts]
         return [ids, [len(i) // 4 for i in ids]]
 
@@ -174,4 +186,4 @@ def decode_tokens(df: DataFrame, vocabulary_file: str, tokens: str = "token_ids"
     """Add ``decoded``, the text of each row's token ids; null ids give an empty text."""
     source = _shared(df, vocabulary_file)
     return with_batch_columns(
-        df, [tokens], "decoded string", lambda ids: [[_loaded(source).decode(i or b"") for i in ids]])
+        df, [tokens], "decoded string", lambda ids: [[_loaded(TokenTable, source.value).decode(i or b"") for i in ids]])

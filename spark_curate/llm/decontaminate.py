@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -111,11 +110,6 @@ class ItemAutomaton:
                     state = link[state]
 
 
-@lru_cache(4)
-def _automaton(items: Broadcast, window: int) -> ItemAutomaton:
-    return ItemAutomaton(items.value, window)
-
-
 def _search(automaton: ItemAutomaton, text: str | None) -> tuple[int, list[dict], list[str]]:
     """Words, merged runs of hit words and the items found in one text."""
     words = words_of(text)
@@ -157,9 +151,10 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, ite
     for block in _item_blocks(items, item, text):
         shared = context.broadcast(block)
 
-        def search(texts: list[str | None], shared: Broadcast = shared) -> list[list]:
-            automaton = _automaton(shared, window)
-            results = [_search(automaton, t) for t in texts]
+        def search(texts: list[str | None], shared: Broadcast = shared, built: list[ItemAutomaton] = []) -> list[list]:
+            if not built:  # once a task, as each task gets its own copy of this function
+                built.append(ItemAutomaton(shared.value, window))
+            results = [_search(built[0], t) for t in texts]
             return [[r[0] for r in results], [r[1] for r in results], [",".join(r[2]) for r in results]]
 
         found = with_batch_columns(found, [text], f"n_words long, hits_{passes} {RUNS}, items_{passes} string", search)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_curate.llm.batches import stored, with_batch_columns
+from spark_curate.llm.batches import small_batches, stored, with_batch_columns
 
 #: Bytes of text that are hashed at once, to bound memory.
 SLAB = 1 << 20
@@ -195,7 +195,7 @@ def with_text_key(docs: DataFrame, text: str) -> DataFrame:
 def text_pieces(docs: DataFrame, length: int, text: str) -> DataFrame:
     """All pieces of all texts, as places with a ``key`` (equal for equal strings) and a ``digest`` of the piece."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [(t or "").encode() for t in batch.column(0).to_pylist()]
             keys = np.stack([batch.column(i).to_numpy() for i in (1, 2)])
             found = list(cut_pieces(texts, length))

@@ -71,7 +71,9 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     into parts and every two parts meet in one task, so no task gathers a whole entry. A task
     returns links that connect its members, not all their pairs.
     """
-    entries = table_entries(prints, distance)
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # a small file of fingerprints has many entries, so it is dealt to all tasks first
+    entries = table_entries(prints.repartition(tasks, "fingerprint"), distance)
     shared = entries.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1")
     parts = F.ceil(F.col("members") / TILE).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
