@@ -8,7 +8,8 @@ task by task with pandas: a chunk's terms are all in its own row, so each task
 computes complete scores and emits only each question's best candidates; no
 (question, chunk) table is shuffled, however common a term is.  Chunks that
 match nothing score 0; the first k chunks in corpus order are added as
-zero-score candidates, which is exact whenever the IDF floor is non-negative.
+zero-score candidates.  When the IDF floor is negative, which takes a corpus whose
+terms mostly occur in more than half of its chunks, all matches are kept instead.
 """
 
 from __future__ import annotations
@@ -103,7 +104,8 @@ def _weights(index: BM25Index, queries: DataFrame, id_col: str, text_col: str) -
     )
 
 
-def _score_batches(weights: pd.DataFrame, mean_len: float, k: int, k1: float, b: float):
+def _score_batches(weights: pd.DataFrame, mean_len: float, k: int | None, k1: float, b: float):
+    """Score chunks batch by batch, keeping each question's best ``k`` and near-ties, or all for None."""
     def run(batches):
         for pdf in batches:
             if len(pdf) == 0:
@@ -121,8 +123,10 @@ def _score_batches(weights: pd.DataFrame, mean_len: float, k: int, k1: float, b:
             norm = k1 * (1 - b + b * hits["len"].to_numpy(dtype=np.float64) / mean_len)
             hits["part"] = hits["w"].to_numpy() * tf * (k1 + 1) / (tf + norm)
             scored = hits.groupby(["query_id", "chunk_id", "doc_order", "chunk_no"], as_index=False)["part"].sum()
-            kth = scored.groupby("query_id")["part"].transform(lambda s: s.nlargest(k).iloc[-1])
-            keep = scored[scored["part"] >= kth - MARGIN]
+            keep = scored
+            if k is not None:
+                kth = scored.groupby("query_id")["part"].transform(lambda s: s.nlargest(k).iloc[-1])
+                keep = scored[scored["part"] >= kth - MARGIN]
             yield keep.rename(columns={"part": "score"})[["query_id", "chunk_id", "doc_order", "chunk_no", "score"]]
 
     return run
@@ -141,6 +145,8 @@ def search(index: BM25Index, queries: DataFrame, k: int = 6, k1: float = 1.5, b:
     n_weights = weights.count()
     mean_len = float(index.terms.select("mean_len").first()[0] or 1.0) if n_weights else 1.0
     schema = "query_id long, chunk_id string, doc_order long, chunk_no int, score double"
+    # with a negative floor a match can score below the chunks that match nothing, so all matches count
+    floor_negative = pad and index.terms.where(F.col("idf") < 0).limit(1).count() > 0
     parts = []
     n_blocks = max(1, math.ceil(n_weights * 64 / max_broadcast_bytes))
     for blk in range(n_blocks if n_weights else 0):
@@ -148,7 +154,7 @@ def search(index: BM25Index, queries: DataFrame, k: int = 6, k1: float = 1.5, b:
         pdf = part.toPandas()
         if len(pdf) == 0:
             continue
-        parts.append(forward.mapInPandas(_score_batches(pdf, mean_len, k, k1, b), schema))
+        parts.append(forward.mapInPandas(_score_batches(pdf, mean_len, None if floor_negative else k, k1, b), schema))
     scored = None
     for p in parts:
         scored = p if scored is None else scored.unionByName(p)
@@ -156,7 +162,6 @@ def search(index: BM25Index, queries: DataFrame, k: int = 6, k1: float = 1.5, b:
         scored = spark.createDataFrame([], schema)
     scored = scored.withColumnRenamed("query_id", id_col)
     if pad:
-        floor_negative = index.terms.where(F.col("idf") < 0).limit(1).count() > 0
         width = k
         if floor_negative:
             nonpos = scored.where(F.round("score", 6) <= 0).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))

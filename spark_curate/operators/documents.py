@@ -51,11 +51,11 @@ def render_documents(rows: DataFrame, template: str = DEFAULT_TEMPLATE, key: str
 def sentence_chunks(doc_text: Column, size: int = 2) -> Column:
     """Array of chunks: chunk i joins sentences i .. i+size-1 with one space (fewer at the end)."""
     sentences = F.split(text.strip(doc_text), SENTENCE_BREAK, -1)
-
-    def chunk(s, i):
-        return F.concat_ws(" ", s, *[F.get(sentences, i + j) for j in range(1, size)])
-
-    return F.transform(sentences, chunk)
+    chunks = sentences
+    for ahead in range(1, size):  # zipped, as a lambda would split the text again for every sentence
+        later = F.slice(sentences, ahead + 1, F.size(sentences))
+        chunks = F.zip_with(chunks, later, lambda chunk, sentence: F.concat_ws(" ", chunk, sentence))
+    return chunks
 
 
 def chunk_sentences(docs: DataFrame, size: int = 2) -> DataFrame:

@@ -237,6 +237,8 @@ def kmeans_cells(vectors: DataFrame, k: int = 64, seed: int = 7, max_iter: int =
         centers = new
         if len(empty) == 0 and moved <= 1e-12:
             break
+    else:
+        raise RuntimeError(f"the cells still move after {max_iter} passes; raise max_iter")
     rows = [(int(i), centers[i].tolist(), int(counts[i])) for i in range(k)]
     return spark.createDataFrame(rows, "cell_id int, centroid array<double>, members long")
 

@@ -63,10 +63,9 @@ def audit_events(
     start_time: _dt.datetime | None = None,
 ) -> DataFrame:
     """Append START and COMPLETE or FAIL under one run id to the audit table; returns this run's events."""
-    clock = clock or (lambda: _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+    clock = clock or (lambda: _dt.datetime.now(_dt.timezone.utc))
     run_id = run_id or str(uuid.uuid4())
-    started = start_time or clock()
-    ended = clock()
+    started, ended = (t if t.tzinfo else t.replace(tzinfo=_dt.timezone.utc) for t in (start_time or clock(), clock()))
     rows = [
         (run_id, namespace, job, producer, "START", started, row_count),
         (run_id, namespace, job, producer, "COMPLETE" if passed else "FAIL", max(ended, started), row_count),
@@ -78,7 +77,7 @@ def audit_events(
 
 def run_gate(spark: SparkSession, raw: DataFrame, ws: Workspace, **audit_args) -> dict:
     """Profile, deduplicate, check, route and audit one raw batch; returns the outputs by name."""
-    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    started = _dt.datetime.now(_dt.timezone.utc)
     layer.table_overwrite(profile.profile_table(raw), ws.path("gate", "profile"))
     layer.table_overwrite(profile.profile_duplicates(raw), ws.path("gate", "duplicates"))
     batch = stage_gate_batch(spark, raw, ws)

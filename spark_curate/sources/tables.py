@@ -9,9 +9,6 @@ Parquet append silently accepts extra columns.
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +23,22 @@ class SchemaMismatchError(RuntimeError):
     """An appended batch does not fit the stored table's schema."""
 
 
-def _normalize(path: str) -> str:
-    u = urlparse(path)
-    scheme = u.scheme or "file"
-    p = u.path if u.scheme else os.path.abspath(path)
-    p = os.path.normpath(p) if p else "/"
-    return f"{scheme}://{u.netloc}{p}"
+def qualified_path(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """``path`` with its file system's scheme and host and without escapes, as Hadoop resolves it.
+
+    ``encoded`` is for paths in URL form, as Spark lists input files.
+    """
+    jvm = spark._jvm
+    found = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
 
 
 def refuse_own_input(df: DataFrame, path: str) -> None:
-    """Raise OwnInputError when any input file of ``df`` lies under ``path``."""
-    target = _normalize(path).rstrip("/") + "/"
+    """Raise OwnInputError when any input file of ``df`` is ``path`` or lies under it."""
+    spark = df.sparkSession
+    target = qualified_path(spark, path).rstrip("/") + "/"
     for f in df.inputFiles():
-        if _normalize(f).startswith(target):
+        if (qualified_path(spark, f, encoded=True) + "/").startswith(target):
             raise OwnInputError(f"refusing to overwrite {path}: the data being written reads {f}")
 
 
@@ -59,9 +59,12 @@ def parquet_sink(df: DataFrame, path: str) -> None:
 
 
 def stored_schema(spark: SparkSession, path: str, format: str = "parquet") -> T.StructType | None:
+    """The schema of the table at ``path``; None if nothing is there. Any other failure to read it is raised."""
     try:
         return spark.read.format(format).load(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

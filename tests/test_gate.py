@@ -36,3 +36,23 @@ def test_dirty_batch_goes_to_quarantine_only(spark):
 
     assert not os.path.exists(ws.production.replace("file:", ""))
     assert sorted(r["state"] for r in out["audit"].collect()) == ["FAIL", "START"]
+
+
+def test_audit_times_are_utc_wherever_the_job_starts(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from pyspark.sql import functions as F
+
+    from spark_curate.plans.gate import audit_events
+    from spark_curate.session import Workspace
+
+    monkeypatch.setenv("TZ", "Asia/Riyadh")
+    time.tzset()
+    try:
+        before = int(dt.datetime.now(dt.timezone.utc).timestamp())
+        seconds = [r[0] for r in audit_events(spark, True, 1, Workspace(spark)).select(F.unix_timestamp("event_time")).collect()]
+        assert all(before <= s <= before + 60 for s in seconds)
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -54,6 +54,44 @@ def test_refuse_to_overwrite_own_input(spark):
     assert spark.read.parquet(path).count() == 5
 
 
+@pytest.mark.parametrize("name", ["with space", "عربي", "a%20b", "plus+and#"])
+def test_own_input_is_found_under_any_name(spark, name):
+    path = Workspace(spark).path(name)
+    plain = path.removeprefix("file:")
+    spark.range(5).write.parquet(path)
+    for target in (path, plain, f"{plain}/", plain.rsplit("/", 1)[0]):
+        with pytest.raises(layer.OwnInputError):
+            layer.table_overwrite(spark.read.parquet(path), target)
+    assert spark.read.parquet(path).count() == 5
+    layer.table_overwrite(spark.read.parquet(path), path + "2")
+
+
+def test_paths_without_a_scheme_belong_to_the_default_file_system(spark):
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.viewfs.mounttable.shared.link./lake", "file:///tmp")
+    conf.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        assert layer.qualified_path(spark, "/lake/a b") == "viewfs://shared/lake/a b"
+        assert layer.qualified_path(spark, "viewfs://shared/lake/a%20b", encoded=True) == "viewfs://shared/lake/a b"
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_append_to_an_unreadable_table_is_refused(spark):
+    path = Workspace(spark).path("broken")
+    spark.createDataFrame([("not parquet",)], "value string").write.text(path)
+    with pytest.raises(Exception, match="(?i)infer|parquet|footer"):
+        layer.append_enforced(spark.range(1), path)
+
+
+def test_quoted_commas_in_headers(spark):
+    content = '"note, long",' + ",".join(ARABIC) + "\nn,Body,Talk,Title,1/4/2026,1/5/2026,Hall,Centre,Riyadh,GOV-2026-0001\n"
+    exports = csv_io.ExportFiles(spark, _files(spark, [content]), Workspace(spark).path("exports"))
+    row = exports.table("map").first()
+    assert (row["entity"], row["city"], row["request_id"]) == ("Body", "Riyadh", "GOV-2026-0001")
+
+
 def test_append_enforced(spark):
     path = Workspace(spark).path("bronze")
     spark.createDataFrame([(1, "a")], "row_seq long, entity string").write.parquet(path)

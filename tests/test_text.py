@@ -67,3 +67,14 @@ def test_prompt_layout(spark):
     p = answers.build_prompts(hits, q).first()["prompt"]
     assert p == ("Answer the question using only the context below.\n\nContext:\n[1] first\n[2] second"
                  "\n\nQuestion: Where?\nAnswer:")
+
+
+def test_chunks_of_a_very_long_text(spark):
+    from spark_curate.operators.documents import sentence_chunks
+
+    n = 10_000
+    text = " ".join(f"Sentence {i}." for i in range(n))
+    chunks = spark.createDataFrame([(text,), ("One.",), ("",)], "t string").select(sentence_chunks(F.col("t"), 3).alias("c")).collect()
+    assert len(chunks[0]["c"]) == n
+    assert chunks[0]["c"][0] == "Sentence 0. Sentence 1. Sentence 2." and chunks[0]["c"][-1] == f"Sentence {n - 1}."
+    assert [r["c"] for r in chunks[1:]] == [["One."], [""]]
