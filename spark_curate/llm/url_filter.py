@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spark_curate.llm.batches import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: (host, path prefix, verdict); a host stands for all its subdomains too.
@@ -54,16 +56,17 @@ def path_templates(paths: DataFrame, depth: int, min_share: float = 0.02) -> Dat
     A segment stays literal if at least ``min_share`` of the URLs below its parent have it, so a
     node has a bounded number of branches however many URLs its host has.
     """
-    grown = paths.withColumn("template", F.array().cast("array<string>"))
+    grown = stored(paths.withColumn("template", F.array().cast("array<string>")), "url_shapes")
     for level in range(depth):
         at = grown.withColumn("_segment", F.col("segments")[level])
         branches = at.groupBy("host", "template", "_segment").agg(F.sum("urls").alias("_urls"))
         parents = branches.groupBy("host", "template").agg(F.sum("_urls").alias("_all"))
         frequent = (branches.join(parents, ["host", "template"]).where(F.col("_urls") >= min_share * F.col("_all"))
                     .select("host", "template", "_segment", F.lit(True).alias("_frequent")))
-        grown = (at.join(frequent, ["host", "template", "_segment"], "left")
-                 .withColumn("template", F.concat("template", F.array(F.when(F.col("_frequent"), F.col("_segment")).otherwise("*"))))
-                 .drop("_segment", "_frequent"))
+        named = F.array(F.when(F.col("_frequent"), F.col("_segment")).otherwise("*"))
+        # stored, as each level is read three times by the next
+        grown = stored(at.join(frequent, ["host", "template", "_segment"], "left")
+                       .withColumn("template", F.concat("template", named)).drop("_segment", "_frequent"), "url_templates")
     return grown
 
 
