@@ -3,7 +3,9 @@
 Two equal strings of ``length`` bytes have the same least hash among their inner strings of half
 that length. So the starts of every text are cut into pieces, runs of starts with one such hash,
 and only pieces with equal hashes are compared. Pieces that are equal as a whole repeat entirely.
-The few others, where a repeated passage begins or ends, are compared by suffix arrays.
+The few others, where a repeated passage begins or ends, are compared by suffix arrays. Where very many
+texts share a passage, the pieces at its ends are first cut again by longer inner strings, so that
+only the few starts nearest to the passage stay together.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from spark_curate.llm.batches import small_batches, stored, with_batch_columns
 #: Bytes of text that are hashed at once, to bound memory.
 SLAB = 1 << 20
 
-#: Pieces with one hash that are sorted in one task; larger groups are dealt out and joined by digests.
+#: Pieces with one hash that are sorted in one task. Larger groups are cut finer; what is still larger is dealt out and joined by digests.
 GROUP = 1000
 
 _random = np.random.default_rng(7)
@@ -64,10 +67,10 @@ def _window_least(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(least[:len(values) - n + 1], least[n - size:]) if n > size else least
 
 
-def cut_pieces(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray]]:
+def cut_pieces(texts: list[bytes], length: int, inner: int) -> Iterator[tuple[int, np.ndarray]]:
     """(text number, rows of first start, last start, key, digest, folds) for every text with pieces.
 
-    A piece folds if it may hold one string twice, as periodic text does.
+    The key is the least hash of the strings of ``inner`` bytes within a string of ``length``. A piece folds if it may hold one string twice, as periodic text does.
     """
     at = 0
     while at < len(texts):
@@ -76,15 +79,14 @@ def cut_pieces(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarra
             size += len(texts[upto])
             upto += 1
         if size >= length:
-            yield from _slab_pieces(texts[at:upto], at, length)
+            yield from _slab_pieces(texts[at:upto], at, length, inner)
         at = upto
 
 
-def _slab_pieces(texts: list[bytes], number: int, length: int) -> Iterator[tuple[int, np.ndarray]]:
+def _slab_pieces(texts: list[bytes], number: int, length: int, inner: int) -> Iterator[tuple[int, np.ndarray]]:
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     hashes = Hashes(np.frombuffer(b"".join(texts), np.uint8))
-    inner = length // 2
     inner_hashes = hashes.of_length(inner)
     keys = _window_least(inner_hashes, length - inner + 1)
     owner = np.repeat(np.arange(len(texts)), sizes)[:len(keys)]
@@ -198,7 +200,7 @@ def text_pieces(docs: DataFrame, length: int, text: str) -> DataFrame:
         for batch in small_batches(batches):
             texts = [(t or "").encode() for t in batch.column(0).to_pylist()]
             keys = np.stack([batch.column(i).to_numpy() for i in (1, 2)])
-            found = list(cut_pieces(texts, length))
+            found = list(cut_pieces(texts, length, length // 2))
             if found:
                 rows = np.concatenate([r for _, r in found], axis=1)
                 owner = np.repeat([i for i, _ in found], [r.shape[1] for _, r in found])
@@ -210,6 +212,26 @@ def text_pieces(docs: DataFrame, length: int, text: str) -> DataFrame:
     return docs.select(text, *TEXT_KEY).mapInArrow(cut, f"{PLACE}, key long, digest long, folds boolean")
 
 
+def _cut_finer(pieces: DataFrame, length: int) -> DataFrame:
+    """The pieces with their bytes; those of a ``large`` group are cut again by inner strings of nearly full length."""
+    columns = [*TEXT_KEY, "first", "last", "key", "digest", "folds", "bytes"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            small = batch.filter(pc.invert(batch.column("large")))
+            yield pa.RecordBatch.from_arrays([small.column(n) for n in columns], names=columns)
+            large = batch.filter(batch.column("large")).select([*TEXT_KEY, "first", "bytes"]).to_pylist()
+            rows = []
+            for i, found in cut_pieces([r["bytes"] for r in large], length, length - length // 16):
+                r = large[i]
+                rows += [(r["text_key"], r["text_key_2"], r["first"] + first, r["first"] + last, key, digest, bool(folds), r["bytes"][first:last + length])
+                         for first, last, key, digest, folds in found.T.tolist()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, batch.schema.field(n).type) for c, n in zip(zip(*rows), columns)], names=columns)
+
+    return pieces.mapInArrow(cut, f"{PLACE}, key long, digest long, folds boolean, bytes binary")
+
+
 def _compared(pieces: DataFrame, length: int) -> DataFrame:
     """Repeated starts in pieces (place, key, part, parts, bytes) of one group, and digests where a group was dealt out."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,27 +269,33 @@ def _compare_group(group: list[dict], length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[*TEXT_KEY, "first", "last", "digest"])
 
 
-def repeated_places(docs: DataFrame, length: int, text: str) -> DataFrame:
-    """Places (text key, first and last start) of all strings of ``length`` bytes that start twice or more."""
-    pieces = stored(text_pieces(docs, length, text), "pieces")
+def _by_key(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places of all pieces that repeat as a whole, and one of each distinct piece that must be compared with ``members`` of its key."""
     distinct = stored(pieces.groupBy("key", "digest").agg(
         F.count("*").alias("times"), F.bool_or("folds").alias("folds"), F.min(F.struct(*TEXT_KEY, "first", "last")).alias("place")), "distinct_pieces")
     whole = pieces.join(distinct.where("times > 1").select("key", "digest"), ["key", "digest"]).select(*TEXT_KEY, "first", "last")
+    groups = (distinct.groupBy("key").agg(F.count("*").alias("members"), F.bool_or("folds").alias("any_folds"))
+              .where("members > 1 or any_folds").drop("any_folds"))
+    return whole, distinct.join(groups, "key").select("place.*", "key", "digest", "folds", "members")
 
-    groups = (distinct.groupBy("key").agg(F.count("*").alias("members"), F.bool_or("folds").alias("folds"))
-              .where("members > 1 or folds").drop("folds"))
-    parts = F.ceil(F.col("members") / GROUP).cast("int")
-    wanted = (distinct.join(groups, "key")
-              .select("place.*", "key", "digest", parts.alias("parts"), F.pmod("digest", parts).cast("int").alias("part"))
-              .groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last", "key", "digest", "parts", "part")).alias("wanted")))
-    cut = (docs.select(text, *TEXT_KEY).join(wanted, TEXT_KEY)
+
+def repeated_places(docs: DataFrame, length: int, text: str) -> DataFrame:
+    """Places (text key, first and last start) of all strings of ``length`` bytes that start twice or more."""
+    whole, compare = _by_key(stored(text_pieces(docs, length, text), "pieces"))
+    wanted = compare.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct(
+        "first", "last", "key", "digest", "folds", (F.col("members") > GROUP).alias("large"))).alias("wanted"))
+    cut = (docs.select(text, *TEXT_KEY).dropDuplicates(TEXT_KEY).join(wanted, TEXT_KEY)
            .select(*TEXT_KEY, F.encode(text, "UTF-8").alias("_bytes"), F.explode("wanted").alias("w"))
-           .select(*TEXT_KEY, "w.*", F.substr("_bytes", F.col("w.first") + 1, F.col("w.last") - F.col("w.first") + length).alias("bytes"))
-           .dropDuplicates(["key", "digest"]))
-    compared = stored(_compared(cut, length), "compared_pieces")
+           .select(*TEXT_KEY, "w.*", F.substr("_bytes", F.col("w.first") + 1, F.col("w.last") - F.col("w.first") + length).alias("bytes")))
+    finer = stored(_cut_finer(cut, length), "finer_pieces")
+    finer_whole, compare = _by_key(finer)
+    parts = F.ceil(F.col("members") / GROUP).cast("int")
+    dealt_out = (finer.drop("folds").join(compare.drop("folds"), [*TEXT_KEY, "first", "last", "key", "digest"])
+                 .withColumns({"parts": parts, "part": F.pmod("digest", parts).cast("int")}).drop("members"))
+    compared = stored(_compared(dealt_out, length), "compared_pieces")
     dealt = compared.where("digest is not null")
     again = dealt.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1")
-    return (whole.union(compared.where("digest is null").drop("digest"))
+    return (whole.union(finer_whole).union(compared.where("digest is null").drop("digest"))
             .union(dealt.join(again, "digest").select(*TEXT_KEY, "first", "last")))
 
 
