@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_curate.operators.vectors import cosine
@@ -65,3 +67,25 @@ def retrieval_summary(metrics: DataFrame, queries: DataFrame) -> DataFrame:
         F.avg("context_precision").alias("mean_precision"),
         F.avg("avg_similarity").alias("mean_similarity"),
     )
+
+
+def judge_stages(stages: dict[str, DataFrame], judgements: DataFrame, queries: DataFrame) -> DataFrame:
+    """(stage, questions, recall, mrr) of each stage's hits (query_id, doc_id, rank) by people's grades.
+
+    A document is relevant to a question if anyone graded it 1 or more. Only questions with a relevant
+    document are judged, and one without hits counts as 0. A document's first hit gives its place in
+    the list, without the repeated ones before it. Both means are null if no question is judged.
+    """
+    relevant = (judgements.where("grade >= 1").select("query_id", F.col("request_id").alias("doc_id")).distinct()
+                .join(queries.select("query_id"), "query_id", "left_semi"))
+    names = F.explode(F.array(*[F.lit(name) for name in stages])).alias("stage")
+    hits = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("stage"), "query_id", "doc_id", "rank") for name, df in stages.items()])
+    places = hits.groupBy("stage", "query_id", "doc_id").agg(F.min("rank").alias("rank")).withColumn(
+        "place", F.row_number().over(Window.partitionBy("stage", "query_id").orderBy("rank")))
+    per_question = relevant.select("*", names).join(places, ["stage", "query_id", "doc_id"], "left").groupBy("stage", "query_id").agg(
+        (F.count("place") / F.count("*")).alias("found"), F.coalesce(1 / F.min("place"), F.lit(0.0)).alias("early"))
+    totals = per_question.groupBy("stage").agg(
+        F.count("*").alias("questions"), F.avg("found").alias("recall"), F.avg("early").alias("mrr"))
+    all_stages = judgements.sparkSession.range(1).select(names)
+    return all_stages.join(totals, "stage", "left").select("stage", F.coalesce("questions", F.lit(0)).alias("questions"), "recall", "mrr")

@@ -40,6 +40,10 @@ class Corpus:
     def queries(self) -> DataFrame:
         return self.tables.read("search_queries")
 
+    @property
+    def encoder(self) -> DataFrame:
+        return self.tables.read("encoder_weights")
+
     def documents(self) -> DataFrame:
         return documents.render_documents(self.tables.read("event_rows"))
 
@@ -160,25 +164,41 @@ def retrieval_summary(spark, tables_dir):
 
 
 def embed_texts(spark, tables_dir):
-    """Chunk and question texts encoded by the sentence encoder: (kind, id, embedding)."""
+    """Chunk and question texts as unit vectors: (kind, id, embedding)."""
     c = Corpus.open(spark, tables_dir)
-    chunk_vecs = models.embed_texts(c.chunks.select(F.lit("chunk").alias("kind"), F.col("chunk_id").alias("id"),
-                                                    "text"), "text")
-    query_vecs = models.embed_texts(
-        c.queries.select(F.lit("query").alias("kind"), F.col("query_id").cast("string").alias("id"),
-                         F.col("query_text").alias("text")), "text")
-    return chunk_vecs.unionByName(query_vecs).select("kind", "id", "embedding")
+    texts = c.chunks.select(F.lit("chunk").alias("kind"), F.col("chunk_id").alias("id"), "text").unionByName(
+        c.queries.select(F.lit("query").alias("kind"), F.col("query_id").cast("string").alias("id"), F.col("query_text").alias("text")))
+    return models.embed_texts(texts, c.encoder, ["kind", "id"])
+
+
+def _reranked(c: Corpus) -> DataFrame:
+    return models.rerank(c._stored("candidates", c.candidates()), c.queries, c.encoder)
 
 
 def rerank(spark, tables_dir):
+    """The three candidates of each question whose words fit it best."""
+    return _reranked(Corpus.open(spark, tables_dir))
+
+
+def judge_search(spark, tables_dir):
+    """How many relevant events each search stage finds, and how early, by people's judgements."""
     c = Corpus.open(spark, tables_dir)
-    return models.rerank(c.candidates(), c.queries)
+    reranked = c._stored("reranked", _reranked(c))
+    fused = layer.table_scan(spark, c.ws.path("search", "candidates"))
+    by_chunk = c.chunks.select("chunk_id", "doc_id")
+    stages = {
+        "dense": layer.table_scan(spark, c.ws.path("search", "dense")).join(by_chunk, "chunk_id"),
+        "keyword": layer.table_scan(spark, c.ws.path("search", "lexical")).join(by_chunk, "chunk_id"),
+        "fused": fused,
+        "reranked": reranked,
+    }
+    return answers.judge_stages(stages, c.tables.read("search_judgements"), c.queries)
 
 
 def hybrid_retrieve(spark, tables_dir):
     """Per question: the three reranked chunks, the prompt built from them and the retrieval metrics."""
     c = Corpus.open(spark, tables_dir)
-    top = c._stored("reranked", models.rerank(c.candidates(), c.queries))
+    top = c._stored("reranked", _reranked(c))
     prompts = answers.build_prompts(top, c.queries)
     metrics = answers.evaluate_retrieval(top, c.collection, c.queries)
     ids = top.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "chunk_id"))).alias("h"))
