@@ -90,6 +90,15 @@ def _best(qids, qmat, ids, cmat, k):
     return out
 
 
+def _best_so_far(frames: list[pd.DataFrame], k: int) -> list[pd.DataFrame]:
+    """Each query's ``k`` best rows of all frames in the final order, as one frame, so a task holds and returns no more."""
+    if not frames:
+        return []
+    rows = pd.concat(frames, ignore_index=True)
+    order = rows.assign(rounded=-rows["score"].round(6)).sort_values(["query_id", "rounded", "chunk_id"])
+    return [order.groupby("query_id").head(k).drop(columns="rounded")]
+
+
 CANDIDATE_SCHEMA = "query_id long, chunk_id string, score double"
 
 
@@ -134,10 +143,11 @@ def knn_exact(collection: DataFrame, queries: DataFrame, k: int = 6,
 
         def run(batches, bq=bq):
             qids_, qmat_ = bq.value
+            best = []
             for pdf in batches:
                 cm, ok = _normalize(_matrix(pdf["embedding"]))
-                for frame in _best(qids_, qmat_, pdf["chunk_id"].to_numpy()[ok], cm[ok], k):
-                    yield frame
+                best = _best_so_far(best + _best(qids_, qmat_, pdf["chunk_id"].to_numpy()[ok], cm[ok], k), k)
+            yield from best
 
         parts.append(collection.select("chunk_id", "embedding").mapInPandas(run, CANDIDATE_SCHEMA))
     if not parts:
@@ -288,14 +298,16 @@ def knn_approx(assigned: DataFrame, cells: DataFrame, queries: DataFrame, k: int
 
         def run(batches, bq=bq):
             qids_, qmat_, by_cell_ = bq.value
+            best = []
             for pdf in batches:
                 for cell, grp in pdf.groupby("cell_id"):
                     qi = by_cell_.get(int(cell))
                     if qi is None or len(qi) == 0:
                         continue
                     cm, ok = _normalize(_matrix(grp["embedding"]))
-                    for frame in _best(qids_[qi], qmat_[qi], grp["chunk_id"].to_numpy()[ok], cm[ok], k):
-                        yield frame
+                    best += _best(qids_[qi], qmat_[qi], grp["chunk_id"].to_numpy()[ok], cm[ok], k)
+                best = _best_so_far(best, k)
+            yield from best
 
         parts.append(salted.mapInPandas(run, CANDIDATE_SCHEMA))
     if not parts:
