@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_curate.operators import aggregate, dedup, transform, upsert, validate
+from spark_curate.operators import aggregate, bookings, dedup, transform, upsert, validate
 from spark_curate.schema import FIELDS, KEY, SILVER_COLUMNS
 from spark_curate.session import Tables, Workspace
 from spark_curate.sources import tables as layer
@@ -39,38 +41,33 @@ def first_batch(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("batch_no") == smallest)
 
 
-def apply_change_batches(
-    spark: SparkSession, silver: DataFrame, changes: DataFrame, ws: Workspace, key: str = KEY
-) -> tuple[DataFrame, DataFrame]:
-    """Apply every batch in ascending batch_no; a batch that matches one target row twice is refused whole.
-
-    Only silver rows whose key occurs in some batch can change, so the batches are
-    applied one after another to that (small) touched part, each step written to
-    the run folder to cut lineage; the untouched rows pass through once.
-    Returns (final silver, batch outcomes).
-    """
-    keys = changes.where(F.col(key).isNotNull()).select(key).distinct()
-    touched = silver.join(keys, key, "left_semi")
-    untouched = silver.join(keys, key, "left_anti")
-    state_path = ws.staging("changes_state_0")
-    layer.table_overwrite(touched.select(*SILVER_COLUMNS), state_path)
-    state = layer.table_scan(spark, state_path)
-    batches = [r["batch_no"] for r in changes.select("batch_no").distinct().orderBy("batch_no").collect()]
-    outcomes = []
-    for i, b in enumerate(batches, start=1):
-        src = upsert.prepare_changes(changes.where(F.col("batch_no") == b))
-        if upsert.is_ambiguous(state, src, key):
-            outcomes.append((int(b), False, 0))
-            continue
-        merged = upsert.merge_upsert(state, src, key, check=False)
-        path = ws.staging(f"changes_state_{i}")
-        layer.table_overwrite(merged, path)
-        state = layer.table_scan(spark, path)
-        outcomes.append((int(b), True, src.count()))
-    final = untouched.select(*SILVER_COLUMNS).unionByName(state.select(*SILVER_COLUMNS))
-    outcome_df = spark.createDataFrame(outcomes, "batch_no int, applied boolean, rows long")
-    layer.table_overwrite(outcome_df, ws.path("lake", "change_batches"))
-    return final, outcome_df
+@dataclass
+class ChangedSilver:
+    """Silver before and after all change batches that were not refused."""
+
+    rows: DataFrame  # every row as first stored, with its origin
+    applied: DataFrame
+    outcomes: DataFrame  # (batch_no, applied, rows)
+
+    def final(self) -> DataFrame:
+        return upsert.with_latest_changes(self.rows, self.applied)
+
+
+def change_silver(silver: DataFrame, changes: DataFrame, ws: Workspace) -> ChangedSilver:
+    """Apply every batch in ascending batch_no; a batch that matches one target row twice is refused whole."""
+    refused = upsert.refused_batches(silver, changes)
+    applies = ~F.col("batch_no").isin(refused)
+    outcomes = changes.groupBy("batch_no").agg(F.count("*").alias("n")).select(
+        "batch_no", applies.alias("applied"), F.when(applies, F.col("n")).otherwise(0).alias("rows"))
+    layer.table_overwrite(outcomes, ws.path("lake", "change_batches"))
+    applied = upsert.prepare_changes(changes.where(applies), keep=("change_id", "batch_no"))
+    return ChangedSilver(upsert.with_inserts(silver, applied), applied, outcomes)
+
+
+def write_final_silver(spark: SparkSession, changed: ChangedSilver, ws: Workspace) -> DataFrame:
+    path = ws.path("lake", "silver_final")
+    layer.table_overwrite(changed.final().select(*SILVER_COLUMNS), path)
+    return layer.table_scan(spark, path)
 
 
 def write_gold(spark: SparkSession, silver: DataFrame, ws: Workspace, dimensions=("city", "event_type")) -> DataFrame:
@@ -149,22 +146,32 @@ def gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_gold(spark, merged, ws)
 
 
+def _changed(spark: SparkSession, t: Tables, ws: Workspace) -> ChangedSilver:
+    return change_silver(_silver(spark, t, ws), t.read("event_changes"), ws)
+
+
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver after all change batches, stored."""
-    t, ws = Tables(spark, tables_dir), Workspace(spark)
-    final, _ = apply_change_batches(spark, _silver(spark, t, ws), t.read("event_changes"), ws)
-    layer.table_overwrite(final, ws.path("lake", "silver_final"))
-    return layer.table_scan(spark, ws.path("lake", "silver_final"))
+    ws = Workspace(spark)
+    return write_final_silver(spark, _changed(spark, Tables(spark, tables_dir), ws), ws)
+
+
+def venue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every event was to take place after any change batch: one row per version of its venue and city."""
+    changed = _changed(spark, Tables(spark, tables_dir), Workspace(spark))
+    return upsert.row_versions(changed.rows, changed.applied)
+
+
+def venue_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a venue is booked for two or more events at once, after all changes."""
+    return bookings.double_bookings(apply_changes(spark, tables_dir))
 
 
 def build_lakehouse(spark: SparkSession, t: Tables, ws: Workspace) -> tuple[DataFrame, DataFrame]:
     """Bronze, silver, all change batches, both gold tables and a refused extra-column append.
 
     Returns (gold rows, final silver)."""
-    silver = _silver(spark, t, ws)
-    final, _ = apply_change_batches(spark, silver, t.read("event_changes"), ws)
-    layer.table_overwrite(final, ws.path("lake", "silver_final"))
-    final = layer.table_scan(spark, ws.path("lake", "silver_final"))
+    final = write_final_silver(spark, _changed(spark, t, ws), ws)
     gold = write_gold(spark, final, ws)
     if not refused_append_holds(spark, ws):
         raise layer.SchemaMismatchError("an append with an extra column was not refused")

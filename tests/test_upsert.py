@@ -1,9 +1,11 @@
 """Upserts and change batches on small made-up silver rows."""
 
+import random
+
 import pytest
 
 from spark_curate.operators import upsert
-from spark_curate.plans.lakehouse import apply_change_batches
+from spark_curate.plans.lakehouse import change_silver
 from spark_curate.schema import FIELDS, SILVER_COLUMNS
 from spark_curate.session import Workspace
 
@@ -66,8 +68,39 @@ def test_batches_apply_in_order_and_refuse_ambiguous(spark):
         change("N", "n1", "n1", batch=1, cid=5),
         change("N", "n4", "n4", batch=4, cid=6),
     ], CHANGES)
-    final, outcomes = apply_change_batches(spark, silver, changes, ws)
-    got = {r["request_id"]: (r["venue"], r["city"]) for r in final.collect()}
+    changed = change_silver(silver, changes, ws)
+    outcomes = changed.outcomes
+    got = {r["request_id"]: (r["venue"], r["city"]) for r in changed.final().collect()}
     assert got == {"A": ("a2", "c2"), "B": ("v", "c"), "N": ("n4", "n4")}
     assert [tuple(r) for r in outcomes.orderBy("batch_no").collect()] == [
         (1, True, 2), (2, True, 1), (3, False, 0), (4, True, 1)]
+
+
+def random_changes(seed, batches=7):
+    rng = random.Random(seed)
+    return [change(rng.choice(["A", "B", "N", "M", "O", None]), rng.choice(["x", "y", None]), "c", batch=b, cid=b * 10 + i)
+            for b in range(1, batches) for i in range(rng.randint(1, 3))]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_batches_at_once_equal_one_merge_after_another(spark, seed):
+    """After every batch, the stored rows and the versions then current are those of single merges in plain Python."""
+    made = random_changes(seed)
+    silver = spark.createDataFrame([silver_row("A"), silver_row("B")], SILVER)
+    changed = change_silver(silver, spark.createDataFrame(made, CHANGES), Workspace(spark))
+    versions = upsert.row_versions(changed.rows, changed.applied).collect()
+    state = [["A", "v", "c"], ["B", "v", "c"]]
+    for batch in sorted({c[1] for c in made}):
+        rows = [(c[10], c[8], c[9]) for c in made if c[1] == batch]
+        known = {r[0] for r in state} - {None}
+        ids = [r[0] for r in rows]
+        if not any(ids.count(i) > 1 for i in known):
+            for rid, venue, city in rows:
+                for row in state if rid in known else []:
+                    row[1:] = [venue, city] if row[0] == rid else row[1:]
+            state += [list(r) for r in rows if r[0] not in known]
+        current = [[v["request_id"], v["venue"], v["city"]] for v in versions
+                   if (v["from_batch"] or 0) <= batch and (v["to_batch"] is None or v["to_batch"] > batch)]
+        assert sorted(current, key=repr) == sorted((r for r in state if r[0]), key=repr)
+    final = [list(r) for r in changed.final().select("request_id", "venue", "city").collect()]
+    assert sorted(final, key=repr) == sorted(state, key=repr)
