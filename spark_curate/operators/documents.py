@@ -48,6 +48,25 @@ def render_documents(rows: DataFrame, template: str = DEFAULT_TEMPLATE, key: str
                         render(template, values).alias("text"))
 
 
+def render_silver(rows: DataFrame, order_by: str) -> DataFrame:
+    """Documents of silver rows, with dates written as in the registry: month/day/year without leading zeros."""
+    written = {c: F.date_format(c, "M/d/yyyy") for c in ("start_date", "end_date")}
+    return render_documents(rows.withColumns(written), order_by=order_by)
+
+
+def changed_chunks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(chunk_id, action, text) for each chunk to add, replace or delete between two versions of the documents.
+
+    Only documents whose text differs are cut into chunks.
+    """
+    old, new = (docs.select("doc_id", "doc_order", "text") for docs in (before, after))
+    same = old.join(new, ["doc_id", "text"]).select("doc_id")
+    old, new = (chunk_sentences(docs.join(same, "doc_id", "left_anti")) for docs in (old, new))
+    both = old.select("chunk_id", F.col("text").alias("was")).join(new.select("chunk_id", "text"), "chunk_id", "full")
+    action = F.when(F.col("was").isNull(), "add").when(F.col("text").isNull(), "delete").otherwise("replace")
+    return both.where(~F.col("was").eqNullSafe(F.col("text"))).select("chunk_id", action.alias("action"), "text")
+
+
 def sentence_chunks(doc_text: Column, size: int = 2) -> Column:
     """Array of chunks: chunk i joins sentences i .. i+size-1 with one space (fewer at the end)."""
     sentences = F.split(text.strip(doc_text), SENTENCE_BREAK, -1)

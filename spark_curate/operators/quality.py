@@ -29,28 +29,40 @@ class RowCheck:
     violations: Column
 
 
+def duration_off(start="start_date", end="end_date", low: int = 0, high: int = 90) -> Column:
+    """Whether end minus start (no plus one) is outside [low, high]; unreadable dates never are."""
+    days = F.datediff(rules.parse_date(F.col(end)), rules.parse_date(F.col(start)))
+    return (days < low) | (days > high)
+
+
+def date_off(column="start_date", low=_dt.date(2026, 1, 1), high=_dt.date(2027, 12, 31)) -> Column:
+    d = rules.parse_date(F.col(column))
+    return (d < F.lit(low)) | (d > F.lit(high))
+
+
+def id_off(column="request_id") -> Column:
+    return ~F.coalesce(rules.stored_id_matches(F.col(column)), F.lit(False))
+
+
 def completeness(columns=("entity", "title", "request_id")) -> RowCheck:
     """Null cells in the columns, summed; whitespace is not null."""
     total = sum((F.count_if(F.col(c).isNull()) for c in columns), F.lit(0))
     return RowCheck(DIMENSIONS, "completeness", total)
 
 
-def accuracy(start="start_date", end="end_date", low: int = 0, high: int = 90) -> RowCheck:
-    """Rows whose end minus start (no plus one) is outside [low, high]; unreadable dates never violate."""
-    days = F.datediff(rules.parse_date(F.col(end)), rules.parse_date(F.col(start)))
-    return RowCheck(DIMENSIONS, "accuracy", F.count_if((days < low) | (days > high)))
+def accuracy(**limits) -> RowCheck:
+    """Rows whose duration is negative or too long."""
+    return RowCheck(DIMENSIONS, "accuracy", F.count_if(duration_off(**limits)))
 
 
-def timeliness(column="start_date", low=_dt.date(2026, 1, 1), high=_dt.date(2027, 12, 31)) -> RowCheck:
-    """Rows whose start date lies outside [low, high]; end dates are ignored."""
-    d = rules.parse_date(F.col(column))
-    return RowCheck(DIMENSIONS, "timeliness", F.count_if((d < F.lit(low)) | (d > F.lit(high))))
+def timeliness(**limits) -> RowCheck:
+    """Rows whose start date lies outside the expected years; end dates are ignored."""
+    return RowCheck(DIMENSIONS, "timeliness", F.count_if(date_off(**limits)))
 
 
 def validity(column="request_id") -> RowCheck:
     """Stored ids that are not the id pattern (one trailing line feed allowed); null violates."""
-    ok = F.coalesce(rules.stored_id_matches(F.col(column)), F.lit(False))
-    return RowCheck(DIMENSIONS, "validity", F.count_if(~ok))
+    return RowCheck(DIMENSIONS, "validity", F.count_if(id_off(column)))
 
 
 def expect_not_null(column: str) -> RowCheck:
@@ -109,12 +121,6 @@ def key_checks(df: DataFrame, key: str = "request_id", dependent: str = "city")
     return _as_rows(agg, [(DIMENSIONS, "consistency", "consistency"), (DIMENSIONS, "uniqueness", "uniqueness")])
 
 
-CHECK_ORDER = [
-    "completeness", "accuracy", "consistency", "timeliness", "uniqueness", "validity",
-    "not_null_request_id", "not_null_entity", "not_null_city", "regex_request_id",
-]
-
-
 def quality_report(df: DataFrame, row_checks: list[RowCheck] | None = None, with_key_checks: bool = True) -> DataFrame:
     """One row per check plus a 'gate' row: failed-check count and the AND of all verdicts."""
     checks = run_row_checks(df, row_checks or default_row_checks())
@@ -131,3 +137,30 @@ def quality_report(df: DataFrame, row_checks: list[RowCheck] | None = None, with
 
 def single_check(df: DataFrame, check: RowCheck) -> DataFrame:
     return run_row_checks(df, [check]).select("check_name", "violations", "passed")
+
+
+def broken_checks(batch: DataFrame, key: str = "request_id", dependent: str = "city", order_by: str = "row_seq") -> DataFrame:
+    """Add ``failed_checks``, the names of the checks that each row of the batch breaks.
+
+    Rows without any pass every check together.  Of rows with one key only the first is unique;
+    all rows of a key with several dependents are inconsistent.  Only repeated keys are joined back,
+    and rows without a key are compared with the first of them instead.
+    """
+    first_without_key = batch.where(F.col(key).isNull()).agg(F.min(order_by)).scalar()
+    repeated = (batch.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.count("*").alias("_n"), F.min(order_by).alias("_first"),
+                     (F.min(dependent) != F.max(dependent)).alias("_differs"))
+                .where("_n > 1").drop("_n"))
+    keyed = batch.where(F.col(key).isNotNull()).join(repeated, key, "left").select(*batch.columns, "_first", "_differs")
+    rest = batch.where(F.col(key).isNull()).withColumns({"_first": first_without_key, "_differs": F.lit(False)})
+    breaks = {
+        "completeness": F.col("entity").isNull() | F.col("title").isNull() | F.col("request_id").isNull(),
+        "accuracy": duration_off(),
+        "consistency": F.col("_differs"),
+        "timeliness": date_off(),
+        "uniqueness": F.col(order_by) > F.col("_first"),
+        "validity": id_off(),
+        "not_null_city": F.col("city").isNull(),
+    }
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in breaks.items()]))
+    return keyed.unionByName(rest).withColumn("failed_checks", names).drop("_first", "_differs")

@@ -1,4 +1,4 @@
-"""Scalar transforms and projections: dates, whitespace, durations, renames and schema projection."""
+"""Scalar transforms and projections: dates, whitespace, durations and key lookups."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_curate.functions import rules, text
-from spark_curate.schema import FIELDS
 
 
 def parse_dates(df: DataFrame, columns=("start_date", "end_date")) -> DataFrame:
@@ -28,21 +27,9 @@ def with_duration(df: DataFrame, start: str = "start_date", end: str = "end_date
     return df.withColumn("duration_days", duration_days(F.col(start), F.col(end)))
 
 
-def rename_by_map(df: DataFrame, mapping: dict) -> DataFrame:
-    """Rename the columns found in the map; other columns keep their names."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def rename_by_position(df: DataFrame, names=FIELDS) -> DataFrame:
-    """Rename the leading columns to ``names`` in order, whatever they were called."""
-    current = df.columns
-    new = list(names[: len(current)]) + current[len(names):]
-    return df.toDF(*new)
-
-
-def project_schema(df: DataFrame, columns=FIELDS) -> DataFrame:
-    """Keep exactly the declared columns in declared order."""
-    return df.select(*columns)
+def silver_fields(df: DataFrame) -> DataFrame:
+    """Accepted records with real dates, collapsed titles and inclusive durations."""
+    return with_duration(normalize_whitespace(parse_dates(df)))
 
 
 def lookup_keys(df: DataFrame, keys: DataFrame, key: str = "request_id") -> DataFrame:

@@ -8,6 +8,7 @@ deduplication.  Only the ten-row report reaches the driver, to pick the route.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 from typing import Callable
 
@@ -20,6 +21,8 @@ from spark_curate.session import Tables, Workspace
 from spark_curate.sources import csv as csv_io
 from spark_curate.sources import tables as layer
 
+log = logging.getLogger(__name__)
+
 AUDIT_SCHEMA = (
     "run_id string, namespace string, job string, producer string, state string, "
     "event_time timestamp, row_count long"
@@ -90,6 +93,35 @@ def run_gate(spark: SparkSession, raw: DataFrame, ws: Workspace, **audit_args) -
             "batch": batch}
 
 
+def require_passed(gate: dict) -> dict:
+    """The outputs of ``run_gate``, or QualityGateFailed if the batch went to quarantine."""
+    if not gate["passed"]:
+        raise QualityGateFailed(f"quality gate failed; {gate['rows']} rows sent to quarantine")
+    return gate
+
+
+def run_daily_gates(spark: SparkSession, records: DataFrame, ws: Workspace) -> DataFrame:
+    """Run the gate for each ``run_date`` of the records in turn, all on the same root.
+
+    A passed day replaces production and a failed one quarantine, so each place holds its latest
+    batch, also across runs on one root; audit events add up.  A failed day is logged as an error
+    and does not stop later days.  Returns a row for each day.
+    """
+    days = records.groupBy("run_date").agg(F.count("*").alias("records")).orderBy("run_date").collect()
+    results, latest = [], {}
+    for day in days:
+        gate = run_gate(spark, records.where(F.col("run_date") == day["run_date"]), ws)
+        failed = gate["report"].where("check_name = 'gate'").first()["violations"]
+        try:
+            require_passed(gate)
+        except QualityGateFailed as failure:
+            log.error("%s: %s", day["run_date"], failure)
+        results.append((day["run_date"], day["records"], gate["rows"], failed, gate["passed"]))
+        latest[gate["destination"]] = day["run_date"]
+    runs = spark.createDataFrame(results, "run_date date, records long, rows long, failed_checks long, passed boolean")
+    return runs.withColumn("current", F.col("run_date").isin(list(latest.values())))
+
+
 # Jobs over a folder of registry tables.
 
 
@@ -147,10 +179,7 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_gate_or_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full gate, raising QualityGateFailed after routing and auditing when the batch fails."""
-    out = _gate(spark, tables_dir)
-    if not out["passed"]:
-        raise QualityGateFailed(f"quality gate failed; {out['rows']} rows sent to quarantine")
-    return out["report"]
+    return require_passed(_gate(spark, tables_dir))["report"]
 
 
 def quality_route(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,3 +208,16 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = ws.path("outputs", "accepted_csv")
     csv_io.csv_sink(accepted, path)
     return csv_io.csv_read(spark, path)
+
+
+def triage_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release the rows of the gate batch that break no check to production; quarantine the others with their checks."""
+    ws = Workspace(spark)
+    path = ws.staging("triaged")
+    batch = stage_gate_batch(spark, Tables(spark, tables_dir).read("event_rows"), ws)
+    layer.table_overwrite(quality.broken_checks(batch), path)
+    triaged = layer.table_scan(spark, path).withColumn("released", F.size("failed_checks") == 0)
+    layer.parquet_sink(triaged.where("released").select(*FIELDS), ws.production)
+    csv_io.csv_sink(triaged.where("NOT released").select(*FIELDS, F.array_join("failed_checks", ",").alias("failed_checks")),
+                    ws.quarantine)
+    return triaged.select("row_seq", "failed_checks", "released")

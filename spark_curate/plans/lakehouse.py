@@ -21,8 +21,7 @@ def build_bronze(rows: DataFrame) -> DataFrame:
 def build_silver(bronze: DataFrame) -> DataFrame:
     """One row per request id (smallest row_seq), real dates, collapsed titles, inclusive durations."""
     first = dedup.dedup_by_key(bronze, keys=[KEY], order_by="row_seq", columns=["row_seq", *FIELDS])
-    cleaned = transform.normalize_whitespace(transform.parse_dates(first))
-    return transform.with_duration(cleaned).select(*SILVER_COLUMNS)
+    return transform.silver_fields(first).select(*SILVER_COLUMNS)
 
 
 def write_bronze(spark: SparkSession, rows: DataFrame, ws: Workspace) -> DataFrame:
@@ -146,19 +145,20 @@ def gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_gold(spark, merged, ws)
 
 
-def _changed(spark: SparkSession, t: Tables, ws: Workspace) -> ChangedSilver:
+def changed_silver(spark: SparkSession, t: Tables, ws: Workspace) -> ChangedSilver:
+    """The stored silver layer of the registry with all its change batches."""
     return change_silver(_silver(spark, t, ws), t.read("event_changes"), ws)
 
 
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver after all change batches, stored."""
     ws = Workspace(spark)
-    return write_final_silver(spark, _changed(spark, Tables(spark, tables_dir), ws), ws)
+    return write_final_silver(spark, changed_silver(spark, Tables(spark, tables_dir), ws), ws)
 
 
 def venue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every event was to take place after any change batch: one row per version of its venue and city."""
-    changed = _changed(spark, Tables(spark, tables_dir), Workspace(spark))
+    changed = changed_silver(spark, Tables(spark, tables_dir), Workspace(spark))
     return upsert.row_versions(changed.rows, changed.applied)
 
 
@@ -171,7 +171,7 @@ def build_lakehouse(spark: SparkSession, t: Tables, ws: Workspace) -> tuple[Data
     """Bronze, silver, all change batches, both gold tables and a refused extra-column append.
 
     Returns (gold rows, final silver)."""
-    final = write_final_silver(spark, _changed(spark, t, ws), ws)
+    final = write_final_silver(spark, changed_silver(spark, t, ws), ws)
     gold = write_gold(spark, final, ws)
     if not refused_append_holds(spark, ws):
         raise layer.SchemaMismatchError("an append with an extra column was not refused")

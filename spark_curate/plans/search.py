@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_curate.operators import answers, bm25, documents, fusion, models, vectors
+from spark_curate.plans import lakehouse
 from spark_curate.session import Tables, Workspace
 from spark_curate.sources import tables as layer
 
@@ -180,6 +181,23 @@ def rerank(spark, tables_dir):
     return _reranked(Corpus.open(spark, tables_dir))
 
 
+def refresh_search_index(spark, tables_dir):
+    """Bring the stored chunk vectors up to date after the change batches, encoding only chunks whose text changed."""
+    c = Corpus.open(spark, tables_dir)
+    changed = lakehouse.changed_silver(spark, c.tables, c.ws)
+    before = c._stored("documents_before", documents.render_silver(changed.rows.where("from_batch IS NULL"), "origin"))
+    after = c._stored("documents_after", documents.render_silver(changed.final(), "origin"))
+
+    def encoded(chunks: DataFrame) -> DataFrame:
+        return chunks.join(models.embed_texts(chunks, c.encoder, ["chunk_id"]), "chunk_id")
+
+    index = c._stored("index", encoded(documents.chunk_sentences(before).select("chunk_id", "text")))
+    changes = c._stored("index_changes", encoded(c._stored("changed_chunks", documents.changed_chunks(before, after))))
+    c._stored("refreshed_index", index.join(changes, "chunk_id", "left_anti").unionByName(
+        changes.where("action <> 'delete'").drop("action")))
+    return changes.select("chunk_id", "action", "text", "embedding")
+
+
 def judge_search(spark, tables_dir):
     """How many relevant events each search stage finds, and how early, by people's judgements."""
     c = Corpus.open(spark, tables_dir)

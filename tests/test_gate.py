@@ -56,3 +56,68 @@ def test_audit_times_are_utc_wherever_the_job_starts(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_triage_releases_only_rows_that_pass_every_check(spark, tmp_path, odd):
+    from spark_curate.operators import quality
+    from spark_curate.plans.gate import triage_quarantine
+
+    no_id = (8, "Body", "Talk", "Title", "1/4/2026", "1/5/2026", "Hall", "Venue", None, None)
+    late = (11, "Body", "Talk", None, "1/4/2028", "9/5/2028", "Hall", "Venue", "City", "GOV-2026-0011")
+    rows = [_row(1), _row(2, "GOV-2026-0001", "Elsewhere"), _row(3), _row(3), (4, "Other", *_row(3)[2:]), _row(5, "bad"),
+            no_id, (9, *no_id[1:4], "x", *no_id[5:]), late, _row(12, city=None)]
+    spark.createDataFrame(rows, COLS).write.parquet(f"{tmp_path}/event_rows.parquet")
+    found = {r["row_seq"]: (r["failed_checks"], r["released"]) for r in triage_quarantine(spark, str(tmp_path)).collect()}
+    assert found == {
+        1: (["consistency"], False),
+        2: (["consistency", "uniqueness"], False),
+        3: ([], True),
+        4: (["uniqueness"], False),
+        5: (["validity"], False),
+        8: (["completeness", "validity", "not_null_city"], False),
+        9: (["completeness", "uniqueness", "validity", "not_null_city"], False),
+        11: (["completeness", "accuracy", "timeliness"], False),
+        12: (["not_null_city"], False),
+    }
+    released = triage_quarantine(spark, odd).where("released").select("row_seq")
+    batch = spark.read.parquet(f"{odd}/event_rows.parquet").join(released, "row_seq", "left_semi")
+    assert released.count() and quality.quality_report(batch).where("NOT passed").count() == 0
+
+
+def test_daily_gates_go_on_with_the_outputs_of_earlier_runs(spark, tmp_path):
+    from spark_curate.plans.exports import daily_gate_runs
+    from spark_curate.schema import HEADER_MAP
+
+    def export(*rows):
+        return "\n".join(",".join(map(str, r)) for r in [tuple(HEADER_MAP), *(r[1:] for r in rows)]) + "\n"
+
+    utc = dt.timezone.utc
+    files = [(1, "a.csv", dt.datetime(2026, 1, 1, 23, 59, tzinfo=utc), export(_row(1), _row(1), _row(2))),
+             (2, "b.csv", dt.datetime(2026, 1, 2, 0, 0, tzinfo=utc), export(_row(3, "bad"))),
+             (3, "c.csv", dt.datetime(2026, 1, 3, 5, 0, tzinfo=utc), export(_row(4))),
+             (4, "d.csv", dt.datetime(2026, 1, 3, 9, 0, tzinfo=utc), export(_row(5)))]
+    spark.createDataFrame(files, "file_id long, file_name string, exported_at timestamp, content string").write.parquet(
+        f"{tmp_path}/export_files.parquet")
+    ws = Workspace(spark, root=f"{tmp_path}/gate root")
+    for run in (1, 2):
+        days = [tuple(r) for r in daily_gate_runs(spark, str(tmp_path), ws.root).orderBy("run_date").collect()]
+        assert days == [(dt.date(2026, 1, 1), 3, 2, 0, True, False),
+                        (dt.date(2026, 1, 2), 1, 1, 2, False, True),
+                        (dt.date(2026, 1, 3), 2, 2, 0, True, True)]
+        ids = sorted(r["request_id"] for r in spark.read.parquet(ws.production).collect())
+        assert ids == ["GOV-2026-0004", "GOV-2026-0005"]
+        assert [r["request_id"] for r in spark.read.option("header", True).csv(ws.quarantine).collect()] == ["bad"]
+        states = {r["state"]: r["count"] for r in spark.read.parquet(ws.audit).groupBy("state").count().collect()}
+        assert states == {"START": 3 * run, "COMPLETE": 2 * run, "FAIL": run}
+
+
+def test_a_failed_gate_raises_after_routing(spark, tmp_path):
+    import pytest
+
+    from spark_curate.plans.gate import QualityGateFailed, quality_gate_or_fail
+
+    spark.createDataFrame([_row(1, "bad")], COLS).write.parquet(f"{tmp_path}/bad/event_rows.parquet")
+    with pytest.raises(QualityGateFailed, match="1 rows"):
+        quality_gate_or_fail(spark, f"{tmp_path}/bad")
+    spark.createDataFrame([_row(1)], COLS).write.parquet(f"{tmp_path}/good/event_rows.parquet")
+    assert quality_gate_or_fail(spark, f"{tmp_path}/good").where("NOT passed").count() == 0
