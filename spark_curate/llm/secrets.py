@@ -93,7 +93,7 @@ def find_secrets(text: str | None, least_cost: float = 10.0) -> list[dict]:
     """Spans (kind, start, end) in code points, by start and then by kind.
 
     The known forms come first. A value beside a credential word is added as ``guess`` if it takes
-    at least ``10 ** least_cost`` guesses and lies in no span of a known form.
+    at least ``10 ** least_cost`` guesses, unless one span of a known form covers all of it.
     """
     text = text or ""
     low = text.encode().lower()
@@ -108,7 +108,7 @@ def find_secrets(text: str | None, least_cost: float = 10.0) -> list[dict]:
         known = [(start, end) for start, _, _, end in found]
         for m in CONTEXT.finditer(text):
             start, end = next(m.span(g) for g in (1, 2, 3) if m[g] is not None)
-            if not any(a < end and start < b for a, b in known) and guess_cost(text[start:end]) >= least_cost:
+            if not any(a <= start and end <= b for a, b in known) and guess_cost(text[start:end]) >= least_cost:
                 found.append((start, len(FORMS), "guess", end))
     return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(found)]
 
