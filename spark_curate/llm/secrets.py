@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +24,12 @@ HEX_MARKS = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256
 HEX_RUN = b"x" * 24
 ASSIGNED = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 
-#: Words that announce a credential, and the value given to them.
+#: A name that something is given to, then the words in it that announce a credential, then the value.
+NAME = re.compile(r"""(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)["']?\x20*+[:=]\x20*+""")
 CONTEXT = re.compile(
-    r"""(?ai:\b(?:pwd|passphrase|pass|credentials?|auth|bearer|private_?key|access_?key|signing_?key|client_?id|"""
-    r"""password|passwd|secret|token|api_?key)\b)["']?\x20*[:=]\x20*(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"',;]+))""")
+    r"(?ai:pwd|pass(?!age|enger)|credential|auth(?!or(?!i[sz]))|bearer|(?:private|access|signing|api)[_-]?key|client[_-]?id|"
+    r"secret(?!ary|ari)|token)")
+GIVEN = re.compile(r""""([^"\s]+)"|'([^'\s]+)'|([^\s"',;]+)""")
 CONTEXT_WORDS = (b"pwd", b"pass", b"credential", b"auth", b"bearer", b"key", b"client", b"secret", b"token")
 
 #: Words that people build passwords from, in the order in which they are guessed.
@@ -89,6 +92,15 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """Where the values stand that are given to names with a credential word, as in ``DB_PWD=``; none overlap."""
+    at = 0
+    for name in NAME.finditer(text):
+        if name.start() >= at and CONTEXT.search(name[1]) and (value := GIVEN.match(text, name.end())):
+            at = value.end()
+            yield value.span(value.lastindex)
+
+
 def find_secrets(text: str | None, least_cost: float = 10.0) -> list[dict]:
     """Spans (kind, start, end) in code points, by start and then by kind.
 
@@ -106,8 +118,7 @@ def find_secrets(text: str | None, least_cost: float = 10.0) -> list[dict]:
         found += [(m.start(), order, kind, m.end()) for m in form.finditer(text) if len(m[group]) >= least]
     if any(w in low for w in CONTEXT_WORDS):
         known = [(start, end) for start, _, _, end in found]
-        for m in CONTEXT.finditer(text):
-            start, end = next(m.span(g) for g in (1, 2, 3) if m[g] is not None)
+        for start, end in credential_values(text):
             if not any(a <= start and end <= b for a, b in known) and guess_cost(text[start:end]) >= least_cost:
                 found.append((start, len(FORMS), "guess", end))
     return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(found)]
