@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_curate.llm.batches import with_batch_columns
+from spark_curate.llm.common_words import WORDS
 
 VALUE = r"[A-Za-z0-9+/_.=-]+"
 #: The known forms in their fixed order, with the group that must have the least length.
@@ -32,21 +33,21 @@ CONTEXT = re.compile(
 GIVEN = re.compile(r""""([^"\s]+)"|'([^'\s]+)'|([^\s"',;]+)""")
 CONTEXT_WORDS = (b"pwd", b"pass", b"credential", b"auth", b"bearer", b"key", b"client", b"secret", b"token")
 
-#: Words that people build passwords from, in the order in which they are guessed.
+#: Words that people build passwords from, in the order in which they are guessed; other common words come after them.
 COMMON_WORDS = (
     "password pass admin welcome letmein login user test guest root master secret dragon monkey shadow sunshine "
     "princess football baseball iloveyou love hello summer winter spring autumn monday friday january december "
     "changeme default example sample demo token key value none null true false your here insert placeholder "
     "the and for you service server system access account data public private company office home").split()
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
-#: Decades of guesses for a character; from the third letter of one case on they are likelier, as in a word.
-CHARACTER, NEXT_LETTER = 1.0, 0.5
+#: Decades of guesses for a letter and for any other character.
+LETTER, CHARACTER = math.log10(26), 1.0
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
 
 
 @lru_cache(1)
 def _word_costs() -> dict[str, float]:
-    return {word: math.log10(i + 2) for i, word in enumerate(COMMON_WORDS)}
+    return {word: math.log10(i + 2) for i, word in enumerate(dict.fromkeys(COMMON_WORDS + WORDS))}
 
 
 @lru_cache(1)
@@ -76,9 +77,7 @@ def guess_cost(value: str) -> float:
             run = i
         if i and low[i - 1:end] not in near:
             walk = i
-        last = value[i - 2:end] if i > 1 else ""
-        in_word = last.isalpha() and (last.islower() or last.isupper())
-        options = [best[i] + (NEXT_LETTER if in_word else CHARACTER)]
+        options = [best[i] + (LETTER if value[i].isalpha() else CHARACTER)]
         if end - run >= 3:
             options.append(best[run] + math.log10(95 * (end - run)))
         if end - walk >= 3:
