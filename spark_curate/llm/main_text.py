@@ -2,7 +2,8 @@
 
 Every element gets the characters per tag of its subtree, lowered by its share of link text. The
 element whose children have the largest densities in sum leads to the article; from there the
-subtree grows while an ancestor's density is at least the least one on the way to the body.
+subtree grows while an ancestor's density is at least the least one on the way to the body. Menus,
+comments and the like count for nothing, with all that lies inside them.
 """
 
 from __future__ import annotations
@@ -75,7 +76,8 @@ def parse(page: str) -> Element:
             if up is not None and up.tag in closes and up.parent is not None:
                 at = up.parent
         names = {w for groups in NAMED.findall(m["attributes"]) for w in re.split(r"[\s_-]+", "".join(groups).lower())}
-        element = Element(tag, at, tag in ASIDE_TAGS or bool(names & ASIDE_NAMES))
+        # a body's classes tell of the page's layout, and it may follow a head that has no end tag
+        element = Element(tag, at, tag != "body" and (at.aside or tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)))
         at.parts.append(element)
         if tag not in VOID and not m["attributes"].endswith("/"):
             at = element

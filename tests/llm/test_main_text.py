@@ -1,4 +1,4 @@
-from spark_curate.llm.main_text import extract_main_text
+from spark_curate.llm.main_text import extract_main_text, main_text
 
 WORDS = "The council opened the new bridge on Monday after two years of work and many delays. "
 ARTICLE = "<h1>A  new\nbridge</h1><p><b>" + WORDS * 3 + "<br><p>Costs &amp; <a href='/x'>plans</a> rose.\n" + WORDS * 2 + "</p><p>End.</p>"
@@ -26,5 +26,12 @@ def test_articles_without_what_surrounds_them(spark):
         EXPECTED, EXPECTED, EXPECTED, "just text < no tags", "", "", "<", "", "", "deep", "Short."]
 
 
+def test_a_short_article_beside_long_nested_comments():
+    comment = "<div><p>" + "I liked this very much indeed. " * 20 + "</p><p>" + "So did I, and all my friends. " * 20 + "</p></div>"
+    for around in (f"<div id=comments>{comment}</div>", f"<footer><div>{comment}</div></footer>"):
+        assert main_text(page(f"<article><h1>Bridge</h1><p>{WORDS}</p></article>{around}")) == "Bridge\n" + WORDS.strip()
+    assert main_text(f"<head><title>T</title><body class='has-sidebar'><article><p>{WORDS}</p><p>{WORDS}</p></article></body>") == "\n".join([WORDS.strip()] * 2)
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "html string")).count() == 0
