@@ -1,8 +1,8 @@
 """The main text of web pages, by composite text density.
 
 Every element gets the characters per tag of its subtree, lowered by its share of link text. The
-element whose children have the largest densities in sum leads to the article; from there the
-subtree grows while an ancestor's density is at least the least one on the way to the body. Menus,
+element whose children have the largest densities in sum leads to the article: the least density
+on the way from it to the body is the threshold that every part of the article reaches. Menus,
 comments and the like count for nothing, with all that lies inside them.
 """
 
@@ -117,22 +117,28 @@ def weigh(root: Element) -> list[Element]:
     return elements
 
 
-def main_element(root: Element) -> Element:
+def main_elements(root: Element) -> list[Element]:
+    """The outermost elements below the body that are as dense as the threshold, in page order."""
     elements = weigh(root)
     inner = [e for e in elements if not e.aside]
     children = lambda e: sum(p.density for p in e.parts if isinstance(p, Element))
     best = max(inner, key=children)
-    if not children(best):
-        return root
     path = [best]
     while path[-1].parent is not None and path[-1].tag != "body":
         path.append(path[-1].parent)
+    if not children(best):
+        return [root]
+    if len(path) == 1:  # the article stands in the body itself
+        return path
     threshold = min(e.density for e in path)
-    for e in path[1:]:  # an article outside the densest part, but as dense as the body, belongs to it
-        if e.tag in ("body", "html") or e.density < threshold:
-            break
-        best = e
-    return best
+    found, stack = [], [path[-1]]
+    while stack:
+        e = stack.pop()
+        if e is not path[-1] and e.density >= threshold:
+            found.append(e)
+        else:
+            stack += [p for p in reversed(e.parts) if isinstance(p, Element) and not p.aside]
+    return found
 
 
 def block_texts(element: Element) -> list[str]:
@@ -157,7 +163,7 @@ def block_texts(element: Element) -> list[str]:
 
 def main_text(page: str | None) -> str:
     """The article of one page; empty if there is none."""
-    return "\n".join(block_texts(main_element(parse(page)))) if page else ""
+    return "\n".join(text for e in main_elements(parse(page)) for text in block_texts(e)) if page else ""
 
 
 def extract_main_text(pages: DataFrame, page: str = "html") -> DataFrame:

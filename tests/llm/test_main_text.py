@@ -33,5 +33,13 @@ def test_a_short_article_beside_long_nested_comments():
     assert main_text(f"<head><title>T</title><body class='has-sidebar'><article><p>{WORDS}</p><p>{WORDS}</p></article></body>") == "\n".join([WORDS.strip()] * 2)
 
 
+def test_an_article_split_over_two_sections():
+    first, second = (f"<section><h2>{h}</h2>" + f"<p>{WORDS * n}</p>" * 3 + "</section>" for h, n in (("One", 3), ("Two", 2)))
+    links = "<div><a href='/a'>More news</a> <a href='/b'>Weather</a></div>"
+    expected = "\n".join(["One", *[(WORDS * 3).strip()] * 3, "Two", *[(WORDS * 2).strip()] * 3])
+    assert main_text(page(first + links + second)) == expected
+    assert main_text(page(f"<div>{first}{links}</div>{second}")).replace("More news Weather\n", "") == expected
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "html string")).count() == 0
