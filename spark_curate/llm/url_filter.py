@@ -1,9 +1,8 @@
 """Allow or block URLs: by the longest fitting rule, else by what a tree of path templates has learnt.
 
-Rules label the URLs they fit. The others are judged by the template of their path: per host, each
-path segment stays literal while it is frequent below its parent and becomes ``*`` otherwise. A
-template whose labels do not differ significantly from those of its whole branch shares the
-branch's labels, and a template is blocked when the smoothed share of blocked labels is high.
+Rules label the URLs they fit. The others are judged by the template of their path: per host, path
+segments that are values of a variable become ``*`` if their labels are alike, and fixed ones, such as
+sections, stay apart. A template is blocked when the smoothed share of its blocked labels is high.
 """
 
 from __future__ import annotations
@@ -50,44 +49,47 @@ def path_segments(path: Column, depth: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(depth - 1)), lambda i: F.coalesce(F.get(named, i), F.lit("")))
 
 
-def path_templates(paths: DataFrame, depth: int, min_share: float = 0.02) -> DataFrame:
+def path_templates(paths: DataFrame, depth: int, few_urls: int = 5, many_values: int = 20, least_labelled: int = 5,
+                   z: float = 1.96) -> DataFrame:
     """Add ``template`` to rows of (host, segments, urls, blocked, allowed), one level of the tree at a time.
 
-    A segment stays literal if at least ``min_share`` of the URLs below its parent have it, so a
-    node has a bounded number of branches however many URLs its host has.
+    Where at least ``many_values`` segments below one parent have fewer than ``few_urls`` URLs each,
+    these are taken for values of a variable, such as titles, and become ``*``. Those with labels
+    join the others only if there are ``least_labelled`` of them and their shares of blocked labels
+    differ no more than by chance (a chi-square test of homogeneity). All other segments stay literal.
     """
     grown = stored(paths.withColumn("template", F.array().cast("array<string>")), "url_shapes")
+    labels, count, all_labels = F.col("_blocked") + F.col("_allowed"), F.col("_labelled"), F.col("_all_labels")
+    rate = F.try_divide("_all_blocked", all_labels)
+    chance = rate * (1 - rate) * (count - 1 + z * F.sqrt(2 * (count - 1)))
+    alike = (count >= least_labelled) & (F.col("_squares") - rate * F.col("_all_blocked") <= chance + 1e-9 * all_labels)
     for level in range(depth):
         at = grown.withColumn("_segment", F.col("segments")[level])
-        branches = at.groupBy("host", "template", "_segment").agg(F.sum("urls").alias("_urls"))
-        parents = branches.groupBy("host", "template").agg(F.sum("_urls").alias("_all"))
-        frequent = (branches.join(parents, ["host", "template"]).where(F.col("_urls") >= min_share * F.col("_all"))
-                    .select("host", "template", "_segment", F.lit(True).alias("_frequent")))
-        named = F.array(F.when(F.col("_frequent"), F.col("_segment")).otherwise("*"))
+        rare = at.where("_segment != ''").groupBy("host", "template", "_segment").agg(
+            F.sum("urls").alias("_urls"), F.sum("blocked").alias("_blocked"), F.sum("allowed").alias("_allowed")).where(F.col("_urls") < few_urls)
+        variable = rare.groupBy("host", "template").agg(
+            F.count("*").alias("_values"), F.count_if(labels > 0).alias("_labelled"), F.sum("_blocked").alias("_all_blocked"),
+            F.sum(labels).alias("_all_labels"), F.sum(F.try_divide(F.col("_blocked") * F.col("_blocked"), labels)).alias("_squares"),
+        ).where(F.col("_values") >= many_values).select("host", "template", F.coalesce(alike, F.lit(False)).alias("_alike"))
+        merged = (rare.join(variable, ["host", "template"]).where(F.col("_alike") | (labels == 0))
+                  .select("host", "template", "_segment", F.lit(True).alias("_merged")))
+        named = F.array(F.when(F.col("_merged"), "*").otherwise(F.col("_segment")))
         # stored, as each level is read three times by the next
-        grown = stored(at.join(frequent, ["host", "template", "_segment"], "left")
-                       .withColumn("template", F.concat("template", named)).drop("_segment", "_frequent"), "url_templates")
+        grown = stored(at.join(merged, ["host", "template", "_segment"], "left")
+                       .withColumn("template", F.concat("template", named)).drop("_segment", "_merged"), "url_templates")
     return grown
 
 
-def template_verdicts(paths: DataFrame, depth: int, strength: float = 2.0, limit: float = 0.8, z: float = 1.96) -> DataFrame:
-    """``verdict`` for each (host, segments), from the labels below its template.
+def template_verdicts(paths: DataFrame, depth: int, strength: float = 2.0, limit: float = 0.8) -> DataFrame:
+    """``verdict`` for each (host, segments), from the labels of its template.
 
     The share of blocked labels is smoothed by ``strength`` made-up labels, half of them blocked,
     so that a template with few or no labels is allowed.
     """
-    sums = [F.sum(c).alias(c) for c in ("blocked", "allowed")]
     grown = path_templates(paths, depth)
-    leaves = grown.groupBy("host", "template").agg(*sums).withColumn("branch", F.slice("template", 1, depth - 1))
-    branches = leaves.groupBy("host", "branch").agg(*[F.sum(c).alias(f"branch_{c}") for c in ("blocked", "allowed")])
-    own, whole = F.col("blocked") + F.col("allowed"), F.col("branch_blocked") + F.col("branch_allowed")
-    rate = F.try_divide(F.col("branch_blocked"), whole)
-    differs = F.abs(F.try_divide(F.col("blocked"), own) - rate) > z * F.sqrt(F.try_divide(rate * (1 - rate), own))
-    apart = F.coalesce(differs, F.lit(False))
-    blocked = F.when(apart, F.col("blocked")).otherwise(F.col("branch_blocked"))
-    labels = F.when(apart, own).otherwise(whole)
-    judged = leaves.join(branches, ["host", "branch"]).select(
-        "host", "template", F.when((blocked + strength / 2) / (labels + strength) > limit, "block").otherwise("allow").alias("verdict"))
+    sums = grown.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
+    share = (F.col("blocked") + strength / 2) / (F.col("blocked") + F.col("allowed") + strength)
+    judged = sums.select("host", "template", F.when(share > limit, "block").otherwise("allow").alias("verdict"))
     return grown.join(judged, ["host", "template"]).select("host", "segments", "verdict")
 
 

@@ -34,5 +34,20 @@ def test_templates_of_blocked_urls_are_blocked(spark):
     assert learnt == {("offers", "block"), ("help", "allow")}
 
 
+def test_sections_stay_apart_and_titles_share_labels(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    sections = [a + b for a in "xyz" for b in letters]
+    titles = [a + b + "-title" for a in letters for b in letters[:10]]
+    paths = [f"{s}/{i}" for s in [*sections, "de"] for i in range(30)] + [f"{part}/{t}" for part in ("spam", "news", "mixed") for t in titles]
+    paths += [f"few/{t}" for t in titles] + [f"{a}{b}-rare" for a in "pq" for b in letters]
+    rules = [("big.net", "/de/", "block"), ("big.net", "/few/aa", "block"), ("big.net", "/pa-rare", "block")]
+    rules += [("big.net", f"/{part}/{a}", verdict) for part, a, verdict in (
+        ("spam", "a", "block"), ("spam", "b", "block"), ("news", "a", "allow"), ("mixed", "a", "block"), ("mixed", "b", "allow"))]
+    pages = spark.createDataFrame([(f"http://big.net/{p}",) for p in paths * 2], "url string")
+    learnt = filter_urls(pages, rules).where("rule is null").select("path", "verdict").collect()
+    assert {r["path"].split("/")[1] for r in learnt if r["verdict"] == "block"} == {"spam"}
+    assert sum(r["verdict"] == "block" for r in learnt) == 2 * 240
+
+
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "url string"), RULES).count() == 0
