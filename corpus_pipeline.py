@@ -27,10 +27,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate component."""
-    found = simhash.near_duplicates(docs, shingle=4, distance=4)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS).dropDuplicates(["doc_id"])
+    """The document with the smallest id of every near-duplicate component.
+
+    Rows are told apart by id and text. So different texts stay under a repeated or null id unless
+    they are near duplicates, and null ids come after all others.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), digest.alias("digest"))
+    keyed = docs.withColumn("_row", row)
+    found = simhash.near_duplicates(keyed, shingle=4, distance=4, doc_id="_row")
+    first = found.where("_row = component_id").select("_row").distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*COLUMNS)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
