@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -56,3 +57,45 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = Workspace(spark).staging(name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_arrow_columns(df: DataFrame, adds: str, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+    """Add the columns ``adds`` (a DDL schema) that ``compute`` makes from whole Arrow batches.
+
+    Other columns pass through; one that bears an added name is replaced.
+    """
+    added = StructType.fromDDL(adds)
+    names = {f.name.lower() for f in added}
+    kept = [f.name for f in df.schema if f.name.lower() not in names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = [batch.column(c) for c in kept] + compute(batch)
+            yield pa.RecordBatch.from_arrays(arrays, names=kept + [f.name for f in added])
+
+    return df.mapInArrow(run, StructType([f for f in df.schema if f.name in kept] + list(added)))
+
+
+def runs_of_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Tables of consecutive rows that agree in ``keys``, from rows sorted by them; a run may span batches.
+
+    The keys must be integers that are never null. One run has to fit in memory.
+    """
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = np.stack([batch.column(k).to_numpy() for k in keys])
+        cuts = [0, *(np.flatnonzero((table[:, 1:] != table[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+        if waiting and (table[:, 0] != last).any():
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        for start, end in zip(cuts, cuts[1:]):
+            waiting.append(batch.slice(start, end - start))
+            if end < batch.num_rows:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+        last = table[:, -1]
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_curate.llm import bpe, decontaminate, main_text, passages, quality, secrets, sharding, simhash, url_filter
+from spark_curate.llm import (bpe, decontaminate, main_text, near_vectors, passages, quality, secrets, sharding, simhash, spelling,
+                              url_filter, whitening)
 from spark_curate.session import Tables
 
 SHARDS = 40
@@ -97,3 +98,40 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in forms]
     return found.select("doc_id", *counts, F.sha2(secrets.written_spans(known), 256).alias("base_sha256"),
                         secrets.written_spans(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row for each.
+
+    ``deviation`` is null where no long can hold it. Without any variance there are no components and no rows.
+    """
+    points = whitening.grid_points(Tables(spark, tables_dir).read("embeddings").select("vec_id", "embedding"), "embedding")
+    fitted = whitening.fit_whitening(points, most=16)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    made = whitening.whiten(points.select("vec_id", "points"), fitted)
+    explained = F.array(*[F.lit(float(e)) for e in fitted.explained])
+    return made.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants among the words of all documents that have six letters and five occurrences or more.
+
+    One in 199 pairs of document and word loses a letter first, chosen by a checksum, so that every corpus
+    holds misspellings whose right form is known.
+    """
+    runs = spelling.letter_runs(Tables(spark, tables_dir).read("documents").select("doc_id", "text"))
+    checksum = F.crc32(F.encode(F.concat(F.col("doc_id").cast("string"), F.lit(":"), "word"), "UTF-8"))
+    at = (F.col("checksum") % F.length("word")).cast("int")
+    shorter = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word")))
+    misspelt = runs.withColumn("checksum", checksum).withColumn("word", F.when(F.col("checksum") % 199 == 0, shorter).otherwise(F.col("word")))
+    return spelling.spelling_variants(spelling.count_words(misspelt, least_length=6, least_count=5))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components among embeddings of one label with a cosine of at least 0.98; one of each component is kept."""
+    found = near_vectors.near_duplicate_vectors(Tables(spark, tables_dir).read("embeddings"), least=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
