@@ -13,7 +13,7 @@ from spark_curate.llm.batches import stored
 LETTERS = "[A-Za-zÀ-ÿ]+"
 
 #: The letters of a word are dealt to so many parts. One edit changes two parts at most.
-PARTS = 6
+PARTS = 4
 
 
 def count_words(runs: DataFrame, least_length: int, least_count: int, word: str = "word") -> DataFrame:
@@ -30,45 +30,60 @@ def letter_runs(docs: DataFrame, text: str = "text") -> DataFrame:
         "word", F.translate("word", ascii_uppercase, ascii_lowercase))
 
 
-def part_hashes(word: Column) -> Column:
-    """One hash for each part of the word's letters.
+def with_part_hashes(words: DataFrame) -> DataFrame:
+    """Add ``parts``: one hash for each part of the word's letters.
 
     The word is a set of numbered letters: the second e is another element than the first. Each element
     belongs to one part, whatever the word, and a part's hash combines those of its elements.
     """
-    letters = F.array_sort(F.split(word, ""))
-    hashes = F.transform(letters, lambda c, i: F.xxhash64(c, i - F.array_position(letters, c)))
 
     def part(p: int) -> Column:
-        return F.aggregate(F.filter(hashes, lambda h: F.pmod(h, F.lit(PARTS)) == p), F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
+        own = F.filter("elements", lambda h: F.pmod(h, F.lit(PARTS)) == p)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
 
-    return F.array(*[part(p) for p in range(PARTS)])
+    numbered = F.transform("letters", lambda c, i: F.xxhash64(c, i - F.array_position("letters", c)))
+    return (words.select("word", "n", F.array_sort(F.split("word", "")).alias("letters"))
+            .withColumn("elements", numbered).withColumn("parts", F.array(*[part(p) for p in range(PARTS)]))
+            .select("word", "n", "parts"))
 
 
-def letter_signatures(words: DataFrame) -> DataFrame:
-    """(signature, word, n): the word's letters without two of the parts, for every two parts.
-
-    An inserted or deleted letter changes one part and a replaced one two parts at most. So words one
-    edit apart agree in a signature.
-    """
-    hashed = words.withColumn("parts", part_hashes(F.col("word")))
-    kept = [F.xxhash64(F.lit(k), *[F.col("parts")[p] for p in range(PARTS) if p not in left_out])
-            for k, left_out in enumerate(combinations(range(PARTS), 2))]
-    return hashed.select("word", "n", F.explode(F.array(*kept)).alias("signature"))
+def signatures(words: DataFrame, changed: int, length: Column, halves: list[Column]) -> DataFrame:
+    """(signature, word, n): the word's letters without ``changed`` of the parts, for every such choice and either half."""
+    choices = enumerate((half, left_out) for half in halves for left_out in combinations(range(PARTS), changed))
+    made = [F.xxhash64(F.lit(k), length, half, *[F.col("parts")[p] for p in range(PARTS) if p not in left_out])
+            for k, (half, left_out) in choices]
+    return words.select("word", "n", F.explode(F.array(*made)).alias("signature"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, other, other_n) for every two words one inserted, deleted or replaced character apart, both ways."""
-    entries = letter_signatures(words)
-    a = entries.select("signature", "word", "n")
-    b = entries.select("signature", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    alike = (F.abs(F.length("word") - F.length("other")) <= 1) & (F.levenshtein("word", "other", 1) == 1)
-    pairs = a.join(b, "signature").where((F.col("word") < F.col("other")) & alike).drop("signature").distinct()
+    """(word, n, other, other_n) for every two words one inserted, deleted or replaced character apart, both ways.
+
+    A replaced letter changes two parts at most, and an inserted one changes one part. Either leaves
+    the first or the second half of the longer word as it is. So words one edit apart share a signature
+    of their length, a half and the parts left alone, and only words that share one are compared.
+    """
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # a small file of words has many signatures, so it is dealt to all tasks first
+    parts = stored(with_part_hashes(words.repartition(tasks, "word")), "letter_parts")
+    length, rest = F.length("word"), F.lit(2**31 - 1)
+    half, longer_half = F.floor(length / 2).cast("int"), F.floor((length + 1) / 2).cast("int")
+    halves = [F.substring("word", F.lit(1), half), F.substring("word", half + 1, rest)]
+    replaced = signatures(parts, 2, length, halves)
+    longer = signatures(parts, 1, length, halves)
+    shorter = signatures(parts, 1, length + 1, [F.substring("word", F.lit(1), longer_half), F.substring("word", longer_half, rest)])
+    one_edit = F.levenshtein("word", "other", 1) == 1
+    pairs = (replaced.join(_other(replaced), "signature").where((F.col("word") < F.col("other")) & one_edit)
+             .union(longer.join(_other(shorter), "signature").where(one_edit)).drop("signature").distinct())
     return pairs.union(pairs.select("other", "other_n", "word", "n"))
 
 
+def _other(entries: DataFrame) -> DataFrame:
+    # the entries of a small file may be many, so they are never broadcast
+    return entries.select("signature", F.col("word").alias("other"), F.col("n").alias("other_n")).hint("merge")
+
+
 def spelling_variants(words: DataFrame, dominance: int = 5) -> DataFrame:
-    """(word, form, root, n, n_near, form_n) for a table of distinct words and their counts.
+    """(word, form, root, n, n_near, form_n) for a table of distinct words, never null, and their counts.
 
     ``form`` is the near word with the most occurrences, the first in code-point order on ties, if it has
     at least ``dominance`` times as many as the word; else null. ``root`` is where the forms lead to.
