@@ -1,5 +1,9 @@
 """CSV exports and outputs, guarded overwrites and schema-enforced appends.  The CSV texts are made up."""
 
+import csv
+import io
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +38,36 @@ def test_csv_scan_edges(spark):
     assert [r["column_name"] for r in pos] == FIELDS + ["ملاحظات"]
 
 
+def _written(rng, n):
+    """An invented export in which any cell may hold quotes, commas and line breaks, and the rows it holds."""
+    end = rng.choice(["\n", "\r\n"])
+    rows = [[rng.choice(["", "a", " b ", 'say "hi"', "x,y", "two\nlines", "two\r\nlines", "\n\n", '"', "\r", "عربي", "w " * 60])
+             for _ in ARABIC] for _ in range(n)]
+    out = io.StringIO(newline="")
+    writer = csv.writer(out, lineterminator=end)
+    writer.writerows([ARABIC, *rows])
+    text = out.getvalue()
+    return rng.choice(["", "\ufeff"]) + (text if rng.random() < 0.5 else text.removesuffix(end) + end * 2), rows
+
+
+@pytest.mark.parametrize("block", ["128m", "500"])
+def test_files_are_read_alike_in_one_piece_and_in_many(spark, block):
+    rng = random.Random(11)
+    files = [_written(rng, n) for n in (0, 1, 3, 150, 40)]
+    names = ["_x.csv", ".x.csv", "a/../b.csv", "same.csv", "same.csv"]
+    table = spark.createDataFrame([(k, name, text) for k, (name, (text, _)) in enumerate(zip(names, files))],
+                                  "file_id long, file_name string, content string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        exports = csv_io.ExportFiles(spark, table, Workspace(spark).path("exports"))
+        found = {(r["file_id"], r["record_no"]): list(r)[2:] for r in exports.table("map").collect()}
+        blocks = csv_io.read_lines(spark, f"{exports.root}/files").select("file_id", "block").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {(k, i): [c or None for c in row] for k, (_, rows) in enumerate(files) for i, row in enumerate(rows, 1)}
+    assert (blocks > 20) == (block == "500")
+
+
 def test_csv_sink_round_trip(spark):
     values = [" lead", "trail ", "a,b", 'q"q', "multi\nline", "cr\rret", "", None, "عربي"]
     df = spark.createDataFrame([tuple(values[(i + j) % len(values)] for j in range(9)) for i in range(9)],
