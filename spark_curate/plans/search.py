@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_curate.operators import answers, bm25, documents, fusion, models, vectors
+from spark_curate.operators import answers, bm25, documents, fusion, models, ranking, vectors
 from spark_curate.plans import lakehouse
 from spark_curate.session import Tables, Workspace
 from spark_curate.sources import tables as layer
@@ -181,6 +181,39 @@ def rerank(spark, tables_dir):
     return _reranked(Corpus.open(spark, tables_dir))
 
 
+def _graded(c: Corpus) -> DataFrame:
+    docs = c.documents()
+    pairs = c._stored("judged_pairs", ranking.judged_pairs(c.tables.read("search_judgements"), c.queries, docs))
+    return c._stored("pair_features", ranking.with_features(pairs, c.queries, c.tables.read("event_rows"), docs, c.encoder))
+
+
+def train_reranker(spark, tables_dir):
+    """Train the ranking model on people's grades and store it for new questions.
+
+    Returns the graded pairs, each scored by a model that never saw its question.
+    """
+    c = Corpus.open(spark, tables_dir)
+    graded = _graded(c)
+    model = ranking.fit(graded)
+    if model is not None:
+        model.write().overwrite().save(c.ws.path("search", "ranking_model"))
+    return ranking.by_score(ranking.held_out_scores(graded, graded))
+
+
+def judge_rerankers(spark, tables_dir):
+    """How early relevant events come among a question's six candidates: as fused, by like words, and by the trained model.
+
+    The trained model ranks only questions that it was not trained on.
+    """
+    c = Corpus.open(spark, tables_dir)
+    candidates = c._stored("candidates", c.candidates())
+    pairs = candidates.select("query_id", F.col("doc_id").alias("request_id")).distinct().join(ranking.question_folds(c.queries), "query_id")
+    featured = c._stored("candidate_features", ranking.with_features(pairs, c.queries, c.tables.read("event_rows"), c.documents(), c.encoder))
+    trained = ranking.by_score(ranking.held_out_scores(_graded(c), featured)).withColumnRenamed("request_id", "doc_id")
+    stages = {"fused": candidates, "like words": models.rerank(candidates, c.queries, c.encoder, k=6), "trained": trained}
+    return answers.judge_stages(stages, c.tables.read("search_judgements"), c.queries)
+
+
 def refresh_search_index(spark, tables_dir):
     """Bring the stored chunk vectors up to date after the change batches, encoding only chunks whose text changed."""
     c = Corpus.open(spark, tables_dir)
