@@ -11,15 +11,18 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from spark_curate.llm.batches import with_batch_columns
 
+#: What stands in a tag. A "<" outside quotes ends it, so that a tag without an end is left after its own text.
+INSIDE = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg)\b{INSIDE}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>{INSIDE})>|<[!?/][^<>]*+>", re.I | re.S)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl",
@@ -27,12 +30,14 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "html", "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th",
           "thead", "tr", "ul"}
 #: Elements that never hold article text.
-ASIDE_TAGS = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "select", "iframe", "object", "dialog", "menu"}
+ASIDE_TAGS = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "select", "iframe", "object", "dialog", "menu", "label", "legend"}
 #: Words in a class, id or role that mark menus, notices, adverts and comments.
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
                "cookies", "consent", "contentinfo", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter",
                "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                "subscribe", "widget", "disqus", "complementary", "login", "search"}
+#: Words that make a name tell of the page's state or of a part of the article, as in has-sidebar and entry-header.
+STATE_NAMES = {"no", "not", "has", "with", "without", "enabled", "disabled", "article", "entry", "post", "story"}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: An end of any of these closes what was left open inside; a new one closes an open one of its kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -52,10 +57,29 @@ class Element:
     density: float = 0.0
 
 
+def is_aside(tag: str, attributes: str) -> bool:
+    """Whether the element looks like a menu, form, notice, advert or comment, by its tag or by a name it bears."""
+    if tag == "body":  # its names tell of the page's layout
+        return False
+    names = "".join(f" {a}{b}{c}" for a, b, c in NAMED.findall(attributes)).lower().split()
+    words = (set(re.split("[_-]+", name)) for name in names)
+    return tag in ASIDE_TAGS or any(w & ASIDE_NAMES and not w & STATE_NAMES for w in words)
+
+
 def parse(page: str) -> Element:
     """The page as a tree. Unclosed elements end with their parent, stray end tags are ignored."""
     root = at = Element("html", None)
+    opened = Counter()  # open elements by tag, so that nothing is searched for in vain
     last = 0
+
+    def leave(element: Element) -> Element:
+        """Close everything up to ``element``, itself included."""
+        up = at
+        while up is not element.parent:
+            opened[up.tag] -= 1
+            up = up.parent
+        return up
+
     for m in TOKEN.finditer(page):
         if m.start() > last:
             at.parts.append(page[last:m.start()])
@@ -64,27 +88,53 @@ def parse(page: str) -> Element:
         if not tag or tag == "html":
             continue
         if m["end"]:
-            opened = at
-            while opened is not None and opened.tag != tag:
-                opened = opened.parent
-            at = opened.parent or root if opened is not None else at
+            if opened[tag]:
+                up = at
+                while up.tag != tag:
+                    up = up.parent
+                at = leave(up)
             continue
         if tag in BLOCKS:  # a block ends an open paragraph
             closes, up = SELF_CLOSING.get(tag, set()) | {"p"}, at
-            while up is not None and up.tag not in closes and (up.tag not in BLOCKS):
-                up = up.parent
-            if up is not None and up.tag in closes and up.parent is not None:
-                at = up.parent
-        names = {w for groups in NAMED.findall(m["attributes"]) for w in re.split(r"[\s_-]+", "".join(groups).lower())}
-        # a body's classes tell of the page's layout, and it may follow a head that has no end tag
-        element = Element(tag, at, tag != "body" and (at.aside or tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)))
+            if any(opened[t] for t in closes):
+                while up.parent is not None and up.tag not in closes and up.tag not in BLOCKS:
+                    up = up.parent
+                if up.tag in closes:
+                    at = leave(up)
+        element = Element(tag, at, is_aside(tag, m["attributes"]))
         at.parts.append(element)
         if tag not in VOID and not m["attributes"].endswith("/"):
             at = element
+            opened[tag] += 1
     at.parts.append(page[last:])
+    _settle_asides(root)
     return root
 
 
+def _settle_asides(root: Element) -> None:
+    """What lies inside an aside is one too, unless that "aside" wraps the page.
+
+    An element wraps the page if it holds ``main``, or most of the page's text with its first heading. A
+    form needs no heading for that.
+    """
+    elements = _elements(root)
+    held = {id(e): [0, False, False] for e in elements}  # characters, main, h1
+    for e in reversed(elements):
+        own = held[id(e)]
+        own[0] += sum(len(part) for part in e.parts if isinstance(part, str) and not part.isspace())
+        own[1] |= e.tag == "main"
+        own[2] |= e.tag == "h1"
+        if e.parent is not None:
+            above = held[id(e.parent)]
+            above[0], above[1], above[2] = above[0] + own[0], above[1] or own[1], above[2] or own[2]
+    for e in elements[1:]:
+        chars, main, heading = held[id(e)]
+        named = e.tag not in ASIDE_TAGS
+        wraps = main or 2 * chars > held[id(root)][0] and (heading if named else e.tag == "form")
+        # a body may follow a head that has no end tag
+        e.aside = e.tag != "body" and (e.parent.aside or e.aside and not ((named or e.tag == "form") and wraps))
+
+
 def _elements(root: Element) -> list[Element]:
     """All elements, parents first, without recursion, as pages may be nested very deeply."""
     found = [root]

@@ -1,3 +1,5 @@
+import time
+
 from spark_curate.llm.main_text import extract_main_text, main_text
 
 WORDS = "The council opened the new bridge on Monday after two years of work and many delays. "
@@ -41,5 +43,23 @@ def test_an_article_split_over_two_sections():
     assert main_text(page(f"<div>{first}{links}</div>{second}")).replace("More news Weather\n", "") == expected
 
 
+def test_names_and_forms_that_wrap_the_article_do_not_hide_it():
+    inner = f"<article>{ARTICLE}</article>"
+    for body in (f"<div class='content no-sidebar'>{inner}</div>", f"<div class=has-header>{inner}</div>", f"<div class='page search-enabled'>{inner}</div>",
+                 f"<form action='/x'><input name=a>{MENU}{inner}<label>Name</label></form>", f"<div id=widget>{inner}</div>",
+                 f"<article class=post>{ARTICLE.replace('<h1>', '<div class=article-header><h1>').replace('</h1>', '</h1></div>')}</article>"):
+        assert main_text(page(MENU + body)) == EXPECTED, body
+    assert main_text(page(f"{inner}<div class='post comments'><p>{WORDS * 9}</p></div><form><p>Name</p></form>")) == EXPECTED
+
+
+def test_odd_markup_takes_little_time():
+    n = 20_000
+    pages = ["<a " * n, "<!" * n, "<a '" * n, "<div>" * n + "</p>" * n, "<b>" * n + "<p>x</p>" * n, "<p>" + "<b>" * n + "<p>x</b>" * n, "</" * n]
+    for odd in pages:
+        start = time.process_time()
+        main_text(odd)
+        assert time.process_time() - start < 2
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "html string")).count() == 0
