@@ -86,6 +86,7 @@ class BytePairs(TokenTable):
             self.search.add_word(token.decode("latin-1"), i)
             self.shorter[i] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), None)
         self.search.make_automaton()
+        self.reach = max(map(len, ids))
         self.fits = lru_cache(1 << 17)(self._fits)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -132,7 +133,12 @@ class BytePairs(TokenTable):
             at += size[token]
             if at == len(data):
                 return tokens
-            last, token = token, next(ahead or longest(data, at))[1]
+            if ahead is None:  # look no further than a token may reach, as a search takes time for all it is given
+                ahead = longest(data[at:at + self.reach])
+                last, token = token, next(ahead)[1]
+                ahead = ahead if at + self.reach >= len(data) else None
+            else:
+                last, token = token, next(ahead)[1]
 
     def _packed(self, piece: str) -> bytes:
         """The ids of a piece that was not met lately."""
