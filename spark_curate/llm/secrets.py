@@ -28,8 +28,12 @@ ASSIGNED = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 #: A name that something is given to, then the words in it that announce a credential, then the value.
 NAME = re.compile(r"""(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)["']?\x20*+[:=]\x20*+""")
 CONTEXT = re.compile(
-    r"(?ai:pwd|pass(?!age|enger)|credential|auth(?!or(?!i[sz]))|bearer|(?:private|access|signing|api)[_-]?key|client[_-]?id|"
+    r"(?ai:pwd|pass(?:word|wd|phrase|code)?(?![a-z])|credential|auth(?!or(?!i[sz]))|bearer|(?:private|access|signing|api)[_-]?key|client[_-]?id|"
     r"secret(?!ary|ari)|token)")
+#: Names that tell something about a credential, such as token_type.
+ABOUT = re.compile(r"(?ai:[_-](?:type|count|length|limit|size|ur[il]|name|path|file|format|field|ttl|expir[a-z]*|at))\Z")
+#: Values that are no credentials: addresses without a password in them, and code that looks one up.
+ELSEWHERE = re.compile(r"(?a:[A-Za-z][A-Za-z0-9+.-]*://[^@]*\Z|[A-Za-z_]\w*(?:\.\w+)*[(\[])")
 GIVEN = re.compile(r""""([^"\s]+)"|'([^'\s]+)'|([^\s"',;]+)""")
 CONTEXT_WORDS = (b"pwd", b"pass", b"credential", b"auth", b"bearer", b"key", b"client", b"secret", b"token")
 
@@ -42,7 +46,7 @@ COMMON_WORDS = (
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 #: Decades of guesses for a letter and for any other character.
 LETTER, CHARACTER = math.log10(26), 1.0
-DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
+DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01])(?P<time>T\d\d:?\d\d(?::?\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:?\d\d)?)?)?)?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
 
 
 @lru_cache(1)
@@ -68,9 +72,7 @@ def guess_cost(value: str) -> float:
     longest = max(map(len, words))
     best = [0.0] + [math.inf] * len(value)
     run = walk = 0  # where the repeat and the key walk that hold the current character began
-    dates: dict[int, list[int]] = {}
-    for m in DATE.finditer(value):
-        dates.setdefault(m.end(), []).append(m.start())
+    dates = {m.end(): (m.start(), math.log10(366 * 120 * (86400 if m["time"] else 1))) for m in DATE.finditer(value)}
     for end in range(1, len(value) + 1):
         i = end - 1
         if i and value[i] != value[i - 1]:
@@ -82,7 +84,9 @@ def guess_cost(value: str) -> float:
             options.append(best[run] + math.log10(95 * (end - run)))
         if end - walk >= 3:
             options.append(best[walk] + math.log10(47 * 2 * (end - walk)))
-        options += [best[start] + math.log10(366 * 120) for start in dates.get(end, ())]
+        if end in dates:
+            start, cost = dates[end]
+            options.append(best[start] + cost)
         for start in range(max(0, end - longest), end - 2):
             if (cost := words.get(low[start:end])) is not None:
                 capitals = 0.0 if value[start:end].islower() else math.log10(2 + end - start)
@@ -97,7 +101,8 @@ def credential_values(text: str) -> Iterator[tuple[int, int]]:
     for name in NAME.finditer(text):
         if name.start() >= at and CONTEXT.search(name[1]) and (value := GIVEN.match(text, name.end())):
             at = value.end()
-            yield value.span(value.lastindex)
+            if not ABOUT.search(name[1]) and not ELSEWHERE.match(value[value.lastindex]):
+                yield value.span(value.lastindex)
 
 
 def find_secrets(text: str | None, least_cost: float = 10.0) -> list[dict]:
