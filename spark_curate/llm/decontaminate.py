@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_curate.llm.batches import with_batch_columns
+from spark_curate.llm.batches import stored, with_batch_columns
 
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -141,9 +141,10 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, ite
 
     A document word is hit if it lies in ``window`` consecutive words that an item has too; a
     shorter item counts as one window. Items are a stated set of test questions: they are sent to
-    the tasks in blocks of at most ``WORDS_PER_PASS`` words (one longer item is its own block), and
-    each block is one more pass over the documents in the same stage. Null texts and items have no
-    words, and items without words are never found.
+    the tasks in blocks of at most ``WORDS_PER_PASS`` words (one longer item is its own block). Each
+    block is one more pass over the documents, stored before the next, so that a task holds one block
+    at a time. Null texts and items have no words, and items without words are never found. Columns
+    named ``hits_0``, ``items_0`` and so on, one for each pass, are replaced and dropped.
     """
     found = docs
     context = docs.sparkSession.sparkContext
@@ -157,6 +158,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, ite
             results = [_search(built[0], t) for t in texts]
             return [[r[0] for r in results], [r[1] for r in results], [",".join(r[2]) for r in results]]
 
+        if passes:
+            found = stored(found, "benchmark_hits")
         found = with_batch_columns(found, [text], f"n_words long, hits_{passes} {RUNS}, items_{passes} string", search)
         passes += 1
     parts = range(passes)
