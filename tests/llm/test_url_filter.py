@@ -34,6 +34,13 @@ def test_templates_of_blocked_urls_are_blocked(spark):
     assert learnt == {("offers", "block"), ("help", "allow")}
 
 
+def test_branches_deep_in_the_path_are_told_apart(spark):
+    rules = [("shop.net", f"/x/en/item/spam/{i}", "block") for i in range(1, 6)]
+    urls = [f"http://shop.net/x/en/item/{part}/{i}" for part in ("spam", "good") for i in range(1, 100)] + ["http://shop.net" + "/a" * 3000, "http://shop.net"]
+    learnt = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).where("rule is null")
+    assert {(*r["path"].split("/")[4:5], r["verdict"]) for r in learnt.collect()} == {("spam", "block"), ("good", "allow"), ("a", "allow"), ("allow",)}
+
+
 def test_sections_stay_apart_and_titles_share_labels(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     sections = [a + b for a in "xyz" for b in letters]
