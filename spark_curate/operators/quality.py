@@ -1,9 +1,9 @@
 """Data-quality checks on a batch: six dimensions, four expectations and one verdict.
 
-Row-level checks are fused into a single aggregate pass; the two key-level checks
-(consistency and uniqueness) share one two-level aggregation on the key, with
-map-side combining so that a hot key does not land whole in one task.  Every
-check always runs; a check passes only with zero violations.
+A report takes one pass over its batch: row-level violations are counted along with the
+rows of each key, which the two key-level checks (consistency and uniqueness) need, with
+map-side combining so that a hot key does not land whole in one task.  Every check
+always runs; a check passes only with zero violations.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ EXPECTATIONS = "expectations"
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A check that counts violating rows (or cells) in one pass."""
+    """A check that counts violating rows (or cells); counts of parts of a table add up to its own."""
 
     suite: str
     name: str
@@ -88,19 +88,19 @@ def default_row_checks() -> list[RowCheck]:
     ]
 
 
-def _as_rows(agg: DataFrame, named: list[tuple[str, str, str]]) -> DataFrame:
-    """Unpivot a one-row aggregate into (suite, check_name, violations, passed) rows."""
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(suite).alias("suite"),
-                F.lit(name).alias("check_name"),
-                F.col(col).cast("long").alias("violations"),
-            )
-            for suite, name, col in named
-        ]
-    )
-    return agg.select(F.inline(entries)).withColumn("passed", F.col("violations") == 0)
+def _as_rows(agg: DataFrame, named: list[tuple[str, str, str]], by: list[str] = [], verdict: bool = False) -> DataFrame:
+    """Unpivot one row of counts for each batch into (by, suite, check_name, violations, passed) rows.
+
+    ``verdict`` adds the row 'gate', which counts the failed checks and passes if there are none.
+    """
+    def entry(suite: str, name: str, violations: Column) -> Column:
+        return F.struct(F.lit(suite).alias("suite"), F.lit(name).alias("check_name"), violations.cast("long").alias("violations"))
+
+    entries = [entry(suite, name, F.col(col)) for suite, name, col in named]
+    if verdict:
+        failed = sum((F.when(F.col(col) > 0, 1).otherwise(0) for *_, col in named), F.lit(0))
+        entries.append(entry("gate", "gate", failed))
+    return agg.select(*by, F.inline(F.array(*entries))).withColumn("passed", F.col("violations") == 0)
 
 
 def run_row_checks(df: DataFrame, checks: list[RowCheck]) -> DataFrame:
@@ -121,18 +121,27 @@ def key_checks(df: DataFrame, key: str = "request_id", dependent: str = "city")
     return _as_rows(agg, [(DIMENSIONS, "consistency", "consistency"), (DIMENSIONS, "uniqueness", "uniqueness")])
 
 
-def quality_report(df: DataFrame, row_checks: list[RowCheck] | None = None, with_key_checks: bool = True) -> DataFrame:
-    """One row per check plus a 'gate' row: failed-check count and the AND of all verdicts."""
-    checks = run_row_checks(df, row_checks or default_row_checks())
-    if with_key_checks:
-        checks = checks.unionByName(key_checks(df))
-    gate = checks.agg(
-        F.lit("gate").alias("suite"),
-        F.lit("gate").alias("check_name"),
-        F.count_if(~F.col("passed")).cast("long").alias("violations"),
-        F.bool_and("passed").alias("passed"),
-    )
-    return checks.unionByName(gate)
+def quality_report(df: DataFrame, row_checks: list[RowCheck] | None = None, by: list[str] | None = None,
+                   key: str = "request_id", dependent: str = "city") -> DataFrame:
+    """One row per check plus a 'gate' row: failed-check count and the AND of all verdicts.
+
+    All checks share one pass: rows are counted by key and dependent, then by key, then in total. ``by``
+    names columns that tell several batches apart, each of which gets its own report. An empty table is
+    one clean batch without ``by``, and none with it.
+    """
+    checks, by = row_checks or default_row_checks(), by or []
+    counts = [f"_c{i}" for i in range(len(checks))]
+    per_pair = df.groupBy(*by, key, dependent).agg(
+        F.count(F.lit(1)).alias("_n"), *[c.violations.alias(name) for c, name in zip(checks, counts)])
+    per_key = per_pair.groupBy(*by, key).agg(
+        F.sum("_n").alias("_n"), F.count(dependent).alias("_dependents"), *[F.sum(c).alias(c) for c in counts])
+    total = per_key.groupBy(*by).agg(
+        F.count_if(F.col(key).isNotNull() & (F.col("_dependents") >= 2)).alias("_consistency"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_uniqueness"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    named = [(c.suite, c.name, count) for c, count in zip(checks, counts)]
+    named += [(DIMENSIONS, "consistency", "_consistency"), (DIMENSIONS, "uniqueness", "_uniqueness")]
+    return _as_rows(total, named, by, verdict=True)
 
 
 def single_check(df: DataFrame, check: RowCheck) -> DataFrame:

@@ -69,13 +69,17 @@ def audit_events(
     clock = clock or (lambda: _dt.datetime.now(_dt.timezone.utc))
     run_id = run_id or str(uuid.uuid4())
     started, ended = (t if t.tzinfo else t.replace(tzinfo=_dt.timezone.utc) for t in (start_time or clock(), clock()))
-    rows = [
+    rows = _event_pair(passed, row_count, started, ended, run_id, namespace, job, producer)
+    layer.append_enforced(spark.createDataFrame(rows, AUDIT_SCHEMA), ws.audit)
+    return layer.table_scan(spark, ws.audit).where(F.col("run_id") == run_id)
+
+
+def _event_pair(passed: bool, row_count: int, started: _dt.datetime, ended: _dt.datetime, run_id: str,
+                namespace: str = "public-events", job: str = "quality_gate", producer: str = "spark_curate") -> list[tuple]:
+    return [
         (run_id, namespace, job, producer, "START", started, row_count),
         (run_id, namespace, job, producer, "COMPLETE" if passed else "FAIL", max(ended, started), row_count),
     ]
-    events = spark.createDataFrame(rows, AUDIT_SCHEMA)
-    layer.append_enforced(events, ws.audit)
-    return layer.table_scan(spark, ws.audit).where(F.col("run_id") == run_id)
 
 
 def run_gate(spark: SparkSession, raw: DataFrame, ws: Workspace, **audit_args) -> dict:
@@ -93,32 +97,43 @@ def run_gate(spark: SparkSession, raw: DataFrame, ws: Workspace, **audit_args) -
             "batch": batch}
 
 
+def failure(rows: int) -> QualityGateFailed:
+    return QualityGateFailed(f"quality gate failed; {rows} rows sent to quarantine")
+
+
 def require_passed(gate: dict) -> dict:
     """The outputs of ``run_gate``, or QualityGateFailed if the batch went to quarantine."""
     if not gate["passed"]:
-        raise QualityGateFailed(f"quality gate failed; {gate['rows']} rows sent to quarantine")
+        raise failure(gate["rows"])
     return gate
 
 
 def run_daily_gates(spark: SparkSession, records: DataFrame, ws: Workspace) -> DataFrame:
-    """Run the gate for each ``run_date`` of the records in turn, all on the same root.
+    """Judge the batch of each ``run_date`` of the records, all on the same root.
 
     A passed day replaces production and a failed one quarantine, so each place holds its latest
     batch, also across runs on one root; audit events add up.  A failed day is logged as an error
-    and does not stop later days.  Returns a row for each day.
+    and does not stop later days.  All days are judged in one pass, and only the batches that stay are
+    written out.  Returns a row for each day.
     """
-    days = records.groupBy("run_date").agg(F.count("*").alias("records")).orderBy("run_date").collect()
-    results, latest = [], {}
+    started = _dt.datetime.now(_dt.timezone.utc)
+    path = ws.staging("daily_batches")
+    layer.table_overwrite(records.groupBy("run_date", *FIELDS).agg(F.count("*").alias("copies")), path)
+    batches = layer.table_scan(spark, path)
+    sizes = F.struct(F.sum("copies").alias("records"), F.count("*").alias("rows")).alias("size")
+    verdicts = quality.quality_report(batches, by=["run_date"]).where("check_name = 'gate'")
+    days = verdicts.join(batches.groupBy("run_date").agg(sizes), "run_date").orderBy("run_date").select(
+        "run_date", "size.records", "size.rows", F.col("violations").alias("failed_checks"), "passed").collect()
+    latest = {day["passed"]: day["run_date"] for day in days}
+    for passed, run_date in latest.items():
+        route(batches.where(F.col("run_date") == run_date), passed, ws)
+    ended = _dt.datetime.now(_dt.timezone.utc)
+    events = [event for day in days for event in _event_pair(day["passed"], day["rows"], started, ended, str(uuid.uuid4()))]
+    layer.append_enforced(spark.createDataFrame(events, AUDIT_SCHEMA), ws.audit)
     for day in days:
-        gate = run_gate(spark, records.where(F.col("run_date") == day["run_date"]), ws)
-        failed = gate["report"].where("check_name = 'gate'").first()["violations"]
-        try:
-            require_passed(gate)
-        except QualityGateFailed as failure:
-            log.error("%s: %s", day["run_date"], failure)
-        results.append((day["run_date"], day["records"], gate["rows"], failed, gate["passed"]))
-        latest[gate["destination"]] = day["run_date"]
-    runs = spark.createDataFrame(results, "run_date date, records long, rows long, failed_checks long, passed boolean")
+        if not day["passed"]:
+            log.error("%s: %s", day["run_date"], failure(day["rows"]))
+    runs = spark.createDataFrame(days, "run_date date, records long, rows long, failed_checks long, passed boolean")
     return runs.withColumn("current", F.col("run_date").isin(list(latest.values())))
 
 
@@ -173,8 +188,11 @@ def _gate(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full gate; returns the report rows (the verdict is the 'gate' row)."""
-    return _gate(spark, tables_dir)["report"]
+    """The full gate; returns the report rows (the verdict is the 'gate' row) and logs an error if it failed."""
+    gate = _gate(spark, tables_dir)
+    if not gate["passed"]:
+        log.error(failure(gate["rows"]))
+    return gate["report"]
 
 
 def quality_gate_or_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
