@@ -2,14 +2,13 @@
 
 The index is a postings table (term, chunk, tf, len), a terms table (df and
 floored IDF, with corpus statistics attached as scalar subqueries) and a forward
-index holding each chunk's (term, tf) list in one row.  Search broadcasts the
-questions' term weights (size-checked, in blocks) and scores the forward index
-task by task with pandas: a chunk's terms are all in its own row, so each task
-computes complete scores and emits only each question's best candidates; no
-(question, chunk) table is shuffled, however common a term is.  Chunks that
-match nothing score 0; the first k chunks in corpus order are added as
-zero-score candidates.  When the IDF floor is negative, which takes a corpus whose
-terms mostly occur in more than half of its chunks, all matches are kept instead.
+index holding each chunk's (term, tf) list in one row.  Search sends the
+questions' term weights to the tasks (size-checked, in blocks), and each task scores
+its part of the forward index, chunks that match nothing included: their score is 0.
+The largest weight that each term reaches in a block of chunks limits what a question can
+score there, so a question skips the blocks that cannot change its best ones.  A task
+returns at most k chunks per question, however common a term is and whatever sign its
+weight has.
 """
 
 from __future__ import annotations
@@ -21,7 +20,9 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ from spark_curate.functions import text
 # they are pickled by value along with the code they call.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MARGIN = 1e-6  # keeps candidates whose 6-decimal rounding could still tie the k-th score
+MARGIN = 1e-6  # scores are compared after rounding to 6 decimals
+QUESTIONS, CHUNKS = 512, 2048  # scored at once in one task
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 CORPUS_ORDER = ["doc_order", "chunk_no"]
@@ -104,78 +106,86 @@ def _weights(index: BM25Index, queries: DataFrame, id_col: str, text_col: str) -
     )
 
 
-def _score_batches(weights: pd.DataFrame, mean_len: float, k: int | None, k1: float, b: float):
-    """Score chunks batch by batch, keeping each question's best ``k`` and near-ties, or all for None."""
+def _question_blocks(asked: np.ndarray, weights: pd.DataFrame) -> list[tuple]:
+    """(question ids, terms, question numbers, term numbers, weights) for every few hundred questions."""
+    blocks = []
+    place = weights["query_id"].map({q: i for i, q in enumerate(asked)}).to_numpy()
+    for start in range(0, len(asked), QUESTIONS):
+        own = (place >= start) & (place < start + QUESTIONS)
+        terms, columns = np.unique(weights["term"].to_numpy()[own].astype(str), return_inverse=True)
+        blocks.append((asked[start:start + QUESTIONS], terms, place[own] - start, columns, weights["w"].to_numpy()[own]))
+    return blocks
+
+
+def _best_first(rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each question's ``k`` best rows: by score rounded to 6 decimals, ties in corpus order."""
+    order = rows.assign(rounded=-rows["score"].round(6)).sort_values(["query_id", "rounded", *CORPUS_ORDER])
+    return order.groupby("query_id").head(k).drop(columns="rounded")
+
+
+def _score(shared: Broadcast, mean_len: float, k: int, k1: float, b: float):
+    """A task function that returns each question's ``k`` best chunks of the task."""
+
     def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            rows = pdf[["chunk_id", "doc_order", "chunk_no", "len", "terms"]].explode("terms", ignore_index=True)
-            rows = rows[rows["terms"].notna()]
-            if len(rows) == 0:
-                continue
-            rows["term"] = [t["term"] for t in rows["terms"]]
-            rows["tf"] = np.array([t["tf"] for t in rows["terms"]], dtype=np.float64)
-            hits = rows.drop(columns="terms").merge(weights, on="term")
-            if len(hits) == 0:
-                continue
-            tf = hits["tf"].to_numpy()
-            norm = k1 * (1 - b + b * hits["len"].to_numpy(dtype=np.float64) / mean_len)
-            hits["part"] = hits["w"].to_numpy() * tf * (k1 + 1) / (tf + norm)
-            scored = hits.groupby(["query_id", "chunk_id", "doc_order", "chunk_no"], as_index=False)["part"].sum()
-            keep = scored
-            if k is not None:
-                kth = scored.groupby("query_id")["part"].transform(lambda s: s.nlargest(k).iloc[-1])
-                keep = scored[scored["part"] >= kth - MARGIN]
-            yield keep.rename(columns={"part": "score"})[["query_id", "chunk_id", "doc_order", "chunk_no", "score"]]
+        best = [None] * len(shared.value)
+        for batch in (whole.slice(i, CHUNKS) for whole in batches for i in range(0, whole.num_rows, CHUNKS)):
+            chunks = batch.select(["chunk_id", *CORPUS_ORDER]).to_pandas()
+            place = np.empty(len(chunks))  # in corpus order
+            place[np.lexsort([chunks["chunk_no"], chunks["doc_order"]])] = np.arange(len(chunks))
+            norm = k1 * (1 - b + b * batch.column("len").to_numpy().astype(float) / mean_len)
+            found = batch.column("terms")
+            chunk = np.repeat(np.arange(len(chunks)), found.value_lengths().fill_null(0).to_numpy())
+            term, tf = found.flatten().field("term"), found.flatten().field("tf").to_numpy().astype(float)
+            part = tf * (k1 + 1) / (tf + norm[chunk])
+            for i, (asked, terms, rows, columns, weights) in enumerate(shared.value):
+                column = pc.index_in(term, value_set=pa.array(terms, term.type)).fill_null(-1).to_numpy()
+                known = column >= 0
+                parts = np.zeros((len(terms), len(chunks)))
+                parts[column[known], chunk[known]] = part[known]
+                weight = np.zeros((len(asked), len(terms)))
+                weight[rows, columns] = weights
+                going = np.arange(len(asked))
+                if best[i] is not None:
+                    last = best[i].groupby("query_id")["score"].agg(["size", "min"]).reindex(asked)
+                    least = np.where(last["size"] < k, -np.inf, last["min"])
+                    going = np.flatnonzero(np.maximum(weight, 0) @ parts.max(axis=1, initial=0) >= least - MARGIN)
+                scores = weight[going] @ parts
+                # chunks that tie after rounding differ by less than a rounding step, in corpus order
+                order = place * (MARGIN / 4 / len(chunks)) - scores.round(6)
+                top = np.argpartition(order, min(k, len(chunks)) - 1, axis=1)[:, :k] if len(going) else np.zeros((0, 0), int)
+                new = chunks.iloc[top.ravel()].assign(query_id=np.repeat(asked[going], top.shape[1]), score=np.take_along_axis(scores, top, 1).ravel())
+                best[i] = _best_first(new if best[i] is None else pd.concat([best[i], new]), k)
+        for rows in best:
+            if rows is not None:
+                yield pa.RecordBatch.from_pandas(rows[["query_id", "chunk_id", *CORPUS_ORDER, "score"]], preserve_index=False)
 
     return run
 
 
 def search(index: BM25Index, queries: DataFrame, k: int = 6, k1: float = 1.5, b: float = 0.75,
-           pad: bool = True, id_col: str = "query_id", text_col: str = "query_text",
+           id_col: str = "query_id", text_col: str = "query_text",
            max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """Top k chunks per query: (query_id, chunk_id, score, rank), ties in corpus order."""
+    """Top k chunks per query with a text: (query_id, chunk_id, score, rank), ties in corpus order."""
     spark = queries.sparkSession
     forward = index.forward
     if forward is None:
         forward = index.postings.groupBy("chunk_id", *CORPUS_ORDER, "len").agg(
             F.collect_list(F.struct("term", "tf")).alias("terms"))
+    asked = queries.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("query_id")).distinct()
     weights = _weights(index, queries, id_col, text_col)
-    n_weights = weights.count()
-    mean_len = float(index.terms.select("mean_len").first()[0] or 1.0) if n_weights else 1.0
-    schema = "query_id long, chunk_id string, doc_order long, chunk_no int, score double"
-    # with a negative floor a match can score below the chunks that match nothing, so all matches count
-    floor_negative = pad and index.terms.where(F.col("idf") < 0).limit(1).count() > 0
-    parts = []
-    n_blocks = max(1, math.ceil(n_weights * 64 / max_broadcast_bytes))
-    for blk in range(n_blocks if n_weights else 0):
-        part = weights if n_blocks == 1 else weights.where(F.pmod(F.hash("query_id"), F.lit(n_blocks)) == blk)
-        pdf = part.toPandas()
-        if len(pdf) == 0:
-            continue
-        parts.append(forward.mapInPandas(_score_batches(pdf, mean_len, None if floor_negative else k, k1, b), schema))
-    scored = None
-    for p in parts:
-        scored = p if scored is None else scored.unionByName(p)
-    if scored is None:
-        scored = spark.createDataFrame([], schema)
-    scored = scored.withColumnRenamed("query_id", id_col)
-    if pad:
-        width = k
-        if floor_negative:
-            nonpos = scored.where(F.round("score", 6) <= 0).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
-            width = k + int(nonpos.agg(F.max("n")).first()[0] or 0)
-        first = index.chunks.orderBy(*CORPUS_ORDER).limit(width)
-        pad_list = first.agg(F.collect_list(F.struct("chunk_id", *CORPUS_ORDER)).alias("p")).scalar()
-        asked = queries.where(F.col(text_col).isNotNull()).select(id_col).distinct()
-        padding = asked.select(id_col, F.explode(pad_list).alias("c")).select(
-            id_col, "c.chunk_id", *[F.col(f"c.{c}") for c in CORPUS_ORDER], F.lit(0.0).alias("score")
-        )
-        scored = scored.unionByName(padding).groupBy(id_col, "chunk_id", *CORPUS_ORDER).agg(F.sum("score").alias("score"))
-    w = Window.partitionBy(id_col).orderBy(F.round("score", 6).desc(), *[F.col(c).asc() for c in CORPUS_ORDER])
+    mean_len = float(index.terms.select("mean_len").first()["mean_len"] or 1.0) if not index.terms.isEmpty() else 1.0
+    n_blocks = max(1, math.ceil((weights.count() + asked.count()) * 64 / max_broadcast_bytes))
+    scored = spark.createDataFrame([], "query_id long, chunk_id string, doc_order long, chunk_no int, score double")
+    for block in range(n_blocks):
+        own = F.pmod(F.hash("query_id"), F.lit(n_blocks)) == block
+        ids = np.sort(asked.where(own).toPandas()["query_id"].to_numpy(dtype=np.int64))
+        if len(ids):
+            shared = spark.sparkContext.broadcast(_question_blocks(ids, weights.where(own).toPandas()))
+            scored = scored.union(forward.select("chunk_id", *CORPUS_ORDER, "len", "terms").mapInArrow(
+                _score(shared, mean_len, k, k1, b), scored.schema))
+    w = Window.partitionBy("query_id").orderBy(F.round("score", 6).desc(), *[F.col(c).asc() for c in CORPUS_ORDER])
     return (
         scored.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select(id_col, "chunk_id", "score", F.col("rank").cast("int").alias("rank"))
+        .select(F.col("query_id").alias(id_col), "chunk_id", "score", F.col("rank").cast("int").alias("rank"))
     )

@@ -253,6 +253,33 @@ def kmeans_cells(vectors: DataFrame, k: int = 64, seed: int = 7, max_iter: int =
     return spark.createDataFrame(rows, "cell_id int, centroid array<double>, members long")
 
 
+def sampled_cells(vectors: DataFrame, k: int = 64, sample: int = 20_000, passes: int = 15) -> DataFrame:
+    """(cell_id, centroid): cells for approximate search, from k-means over at most ``sample`` vectors.
+
+    The sample is chosen by hash of the chunk id, so it is the same in every run. Any cells give
+    exact scores; better ones only let a search find more in as many probes.
+    """
+    spark = vectors.sparkSession
+    rows = vectors.where(F.col("embedding").isNotNull()).orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(sample).select("embedding").toPandas()
+    points = np.unique(_matrix(rows["embedding"]), axis=0)
+    if not len(points):
+        return spark.createDataFrame([], "cell_id int, centroid array<double>")
+    centers = np.random.default_rng(7).permutation(points)[:k]
+    for _ in range(passes):
+        cell = _assign(centers, points)[0]
+        held = np.bincount(cell, minlength=len(centers))
+        sums = np.zeros_like(centers)
+        np.add.at(sums, cell, points)
+        centers = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centers)
+    return spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centers)], "cell_id int, centroid array<double>")
+
+
+def with_members(cells: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Add ``members``, how many assigned rows each cell holds."""
+    held = assigned.groupBy("cell_id").agg(F.count("*").alias("members"))
+    return cells.join(held, "cell_id", "left").na.fill(0, ["members"])
+
+
 def assign_cells(collection: DataFrame, cells: DataFrame) -> DataFrame:
     """Each collection row with the cell_id of its nearest centroid."""
     spark = collection.sparkSession
@@ -272,19 +299,18 @@ def assign_cells(collection: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def knn_approx(assigned: DataFrame, cells: DataFrame, queries: DataFrame, k: int = 6, n_probe: int = 28,
-               max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, rows_per_task: int = 20000) -> DataFrame:
-    """About the k nearest chunks per question, scoring only chunks in the question's n_probe nearest cells."""
+               max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """About the k nearest chunks per question, scoring only chunks in the question's n_probe nearest cells.
+
+    Vectors are scored where they are stored and never shuffled, so a large cell is the work of as many
+    tasks as its files have splits.
+    """
     spark = assigned.sparkSession
     cpdf = cells.orderBy("cell_id").toPandas()
     centers = _matrix(cpdf["centroid"])
     n_cells = centers.shape[0]
-    sizes = cells.select("cell_id", F.greatest(F.lit(1), F.ceil(F.col("members") / rows_per_task)).alias("salts"))
-    salted = (
-        assigned.join(F.broadcast(sizes), "cell_id")
-        .withColumn("salt", F.pmod(F.hash("chunk_id"), F.col("salts")))
-        .repartition("cell_id", "salt")
-        .select("cell_id", "chunk_id", "embedding")
-    )
+    if not n_cells:
+        return spark.createDataFrame([], "query_id long, chunk_id string, score double, rank int")
     parts = []
     for qids, qmat in collect_query_blocks(queries, max_broadcast_bytes):
         order = np.argsort(_assign_dist(centers, qmat), axis=1, kind="stable")
@@ -309,7 +335,7 @@ def knn_approx(assigned: DataFrame, cells: DataFrame, queries: DataFrame, k: int
                 best = _best_so_far(best, k)
             yield from best
 
-        parts.append(salted.mapInPandas(run, CANDIDATE_SCHEMA))
+        parts.append(assigned.select("cell_id", "chunk_id", "embedding").mapInPandas(run, CANDIDATE_SCHEMA))
     if not parts:
         return spark.createDataFrame([], "query_id long, chunk_id string, score double, rank int")
     cands = parts[0]

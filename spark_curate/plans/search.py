@@ -129,13 +129,13 @@ def vector_cells(spark, tables_dir):
 
 
 def knn_approx(spark, tables_dir):
-    """Questions probe their nearest k-means cells of the collection; hits are rescored exactly."""
+    """Questions probe their nearest cells of the stored collection; hits are scored exactly."""
     c = Corpus.open(spark, tables_dir)
-    cells = _cells(c)
+    cells = vectors.sampled_cells(c.collection)
     path = c.ws.path("search", "ivf")
-    assigned = vectors.assign_cells(c.collection, cells)
-    assigned.write.mode("overwrite").partitionBy("cell_id").parquet(path)
-    return vectors.knn_approx(spark.read.parquet(path), cells, c.queries)
+    vectors.assign_cells(c.collection, cells).hint("rebalance", "cell_id").write.partitionBy("cell_id").parquet(path)
+    assigned = spark.read.schema("chunk_id string, embedding array<float>, cell_id int").parquet(path)
+    return vectors.knn_approx(assigned, vectors.with_members(cells, assigned), c.queries)
 
 
 def rrf_fuse(spark, tables_dir):

@@ -60,17 +60,16 @@ def test_knn_approx_probing_every_cell_equals_exact(spark):
     assigned = vectors.assign_cells(coll, cells)
     exact = {(r["query_id"], r["rank"]): r["chunk_id"] for r in vectors.knn_exact(coll, qs).collect()}
     approx = {(r["query_id"], r["rank"]): r["chunk_id"] for r in
-              vectors.knn_approx(assigned, cells, qs, n_probe=6, rows_per_task=40).collect()}
+              vectors.knn_approx(assigned, cells, qs, n_probe=6).collect()}
     assert approx == exact
 
 
 def test_knn_approx_recall_on_the_registry_vectors(spark, sf001):
-    from spark_curate.plans.search import Corpus, _cells
+    from spark_curate.plans.search import Corpus, knn_approx
 
     c = Corpus.open(spark, sf001)
     exact = {(r["query_id"], r["chunk_id"]) for r in c.dense().collect()}
-    cells = _cells(c)
-    approx_rows = vectors.knn_approx(vectors.assign_cells(c.collection, cells), cells, c.queries).collect()
+    approx_rows = knn_approx(spark, sf001).collect()
     approx = {(r["query_id"], r["chunk_id"]) for r in approx_rows}
     per_query = {}
     for q, ch in exact:
