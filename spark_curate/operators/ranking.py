@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,17 +83,15 @@ def fit(featured: DataFrame) -> LogisticRegressionModel | None:
 
 
 def with_scores(featured: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Add ``score``, higher for better answers; without a model all are 0."""
-    if model is None:
-        return featured.withColumn("score", F.lit(0.0))
-    vectors = featured.withColumn("features", array_to_vector("features"))
-    scored = model.transform(vectors).withColumn("score", vector_to_array("rawPrediction")[1])
-    return scored.select(*[c for c in featured.columns if c != "features"], "score")
+    """Replace ``features`` by ``score``, higher for better answers; without a model all are 0."""
+    weights = [] if model is None else model.coefficients.toArray().tolist()
+    score = sum((F.col("features")[i] * w for i, w in enumerate(weights)), F.lit(0.0))
+    return featured.withColumn("score", score).drop("features")
 
 
 def held_out_scores(graded: DataFrame, pairs: DataFrame) -> DataFrame:
     """Score pairs by a model that was trained on the ``graded`` ones of all other folds; both have features."""
-    folds = [with_scores(pairs.where(F.col("fold") == k), fit(graded.where(F.col("fold") != k))).drop("features") for k in range(FOLDS)]
+    folds = [with_scores(pairs.where(F.col("fold") == k), fit(graded.where(F.col("fold") != k))) for k in range(FOLDS)]
     return reduce(DataFrame.unionByName, folds)
 
 

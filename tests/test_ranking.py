@@ -1,6 +1,7 @@
 """The trained reranker: what it learns, and that a question's own grades never reach its scores."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from spark_curate.operators import documents, ranking
@@ -46,6 +47,13 @@ def test_own_grades_never_change_a_score(tables):
     assert score(graded) == pytest.approx(score(changed), rel=1e-9) and score(graded)
 
 
+def test_scores_in_a_session_that_observes_other_jobs(spark, tables):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    graded = tables[2]
+    assert ranking.with_scores(graded, ranking.fit(graded)).where("score <> 0").count() > 0
+
+
 def test_without_grades_all_scores_are_equal(tables):
     graded = tables[2]
     assert ranking.held_out_scores(graded.limit(0), graded).where("score <> 0").count() == 0
