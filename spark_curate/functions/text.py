@@ -6,8 +6,11 @@ explicit character class so that strip, collapse and token splitting agree with
 each other and with the record rules.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters with the Unicode White_Space property, plus U+001C..U+001F
 # (the information separators that Python's str.strip also removes).
@@ -39,3 +42,18 @@ def lower_unicode(c: Column) -> Column:
 def tokens(c: Column) -> Column:
     """Lower-case, then cut into maximal runs of non-whitespace (punctuation stays attached)."""
     return F.regexp_extract_all(lower_unicode(c), F.lit(NON_WS + "+"), 0)
+
+
+def decompose(c: Column) -> Column:
+    """Canonical decomposition (NFD), which Spark has no function for: one vectorized call per Arrow batch."""
+
+    def nfd(values: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(values, form="NFD")
+
+    return F.arrow_udf(nfd, T.StringType())(c)
+
+
+def compared_form(c: Column) -> Column:
+    """What is left of a text when case, padding, vowel marks, hamza on a letter, invisible marks and tatweel don't count."""
+    bare = F.regexp_replace(decompose(c), r"[\p{Mn}\p{Cf}\u0640]+", "")
+    return collapse(lower_unicode(bare))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_curate.operators import aggregate, bookings, dedup, transform, upsert, validate
+from spark_curate.operators import aggregate, bookings, dedup, names, registrations, transform, upsert, validate
 from spark_curate.schema import FIELDS, KEY, SILVER_COLUMNS
 from spark_curate.session import Tables, Workspace
 from spark_curate.sources import tables as layer
@@ -167,6 +167,30 @@ def venue_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookings.double_bookings(apply_changes(spark, tables_dir))
 
 
+def unify_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard spelling of every organiser, event type and city, after all changes.
+
+    The gold tables of cities and event types are stored as counted by standard spelling.
+    """
+    ws = Workspace(spark)
+    silver = write_final_silver(spark, changed_silver(spark, Tables(spark, tables_dir), ws), ws)
+    path = ws.path("lake", "names")
+    layer.table_overwrite(names.standard_spellings(silver, ["entity", "event_type", "city"]), path)
+    spellings = layer.table_scan(spark, path)
+    for dimension in ("city", "event_type"):
+        layer.table_overwrite(names.count_by_standard(spellings, dimension), ws.gold(dimension))
+    return spellings.where("standard IS NOT NULL")
+
+
+def double_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of request ids under which one event seems to be registered twice, after all changes."""
+    ws = Workspace(spark)
+    silver = write_final_silver(spark, changed_silver(spark, Tables(spark, tables_dir), ws), ws)
+    path = ws.path("lake", "registrations")
+    layer.table_overwrite(registrations.registrations(silver), path)
+    return registrations.registered_twice(layer.table_scan(spark, path))
+
+
 def build_lakehouse(spark: SparkSession, t: Tables, ws: Workspace) -> tuple[DataFrame, DataFrame]:
     """Bronze, silver, all change batches, both gold tables and a refused extra-column append.
 
