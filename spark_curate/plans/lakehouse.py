@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_curate.operators import aggregate, bookings, dedup, names, registrations, transform, upsert, validate
-from spark_curate.schema import FIELDS, KEY, SILVER_COLUMNS
+from spark_curate.schema import FIELDS, KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from spark_curate.session import Tables, Workspace
 from spark_curate.sources import tables as layer
 
+# Rows in one part of the silver layer when it is split by request id.
+ROWS_PER_PART = 1_000_000
+
 
 def build_bronze(rows: DataFrame) -> DataFrame:
     """Accepted rows, cleaned as validation emits them, with their row_seq; rejects are absent."""
@@ -119,13 +122,13 @@ def _silver(spark: SparkSession, t: Tables, ws: Workspace) -> DataFrame:
 
 
 def merge_first_batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, Workspace]:
+    """Silver, split by request id, after the first change batch; only the parts with changed ids are written again."""
     t, ws = Tables(spark, tables_dir), Workspace(spark)
-    silver = _silver(spark, t, ws)
+    bronze = write_bronze(spark, t.read("event_rows"), ws)
+    layer.write_split(build_silver(bronze), ws.silver, KEY, parts=max(8, bronze.count() // ROWS_PER_PART))
     batch = first_batch(t.read("event_changes"))
-    merged = upsert.merge_upsert(silver, upsert.prepare_changes(batch))
-    path = ws.path("lake", "silver_merged")
-    layer.table_overwrite(merged, path)
-    return layer.table_scan(spark, path), batch, ws
+    layer.update_split(upsert.prepare_changes(batch), ws.silver, KEY, ws.staging("merged_parts"), upsert.merge_upsert)
+    return layer.scan_split(spark, ws.silver, SILVER_SCHEMA), batch, ws
 
 
 def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

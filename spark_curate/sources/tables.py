@@ -9,6 +9,8 @@ Parquet append silently accepts extra columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,3 +102,49 @@ def append_enforced(df: DataFrame, path: str, format: str = "parquet") -> None:
     aligned = align_to_schema(df, target)
     refuse_own_input(aligned, path)
     aligned.write.format(format).mode("append").save(path)
+
+
+# A split layer keeps its rows in folders by key: how many parts there are, and which one a folder holds.
+SPLIT_COLUMNS = ["split_of", "split_no"]
+SPLIT_FIELDS = [T.StructField(c, T.IntegerType()) for c in SPLIT_COLUMNS]
+
+
+def _split(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Rows with their part; those without a key are dealt by all their values, so they don't pile up in one part."""
+    dealt_by = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*df.columns))
+    return df.withColumns({"split_of": F.lit(parts), "split_no": F.pmod(dealt_by, F.lit(parts)).cast("int")})
+
+
+def _write_parts(df: DataFrame, path: str, mode: str) -> None:
+    # rebalancing brings each part together, but leaves a very large one with several tasks
+    (df.hint("rebalance", "split_no").write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy(*SPLIT_COLUMNS).parquet(path))
+
+
+def write_split(df: DataFrame, path: str, key: str, parts: int) -> None:
+    """Replace the layer at ``path``, split by ``key`` into ``parts``; choose as many as keep one below a few hundred MB."""
+    refuse_own_input(df, path)
+    _write_parts(_split(df, key, parts), path, "static")
+
+
+def scan_split(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a split layer, which may have none."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def update_split(source: DataFrame, path: str, key: str, staging: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Apply ``merge(stored rows, source)`` to a split layer, reading and rewriting only the parts that ``source`` touches.
+
+    ``source`` has the layer's columns in its order, and ``merge`` drops no rows.  The new parts are
+    written to ``staging`` first.  If ``merge`` fails, the layer is as before; if replacing the parts is
+    interrupted, the staged ones are whole and can be written again.
+    """
+    spark = source.sparkSession
+    stored = spark.read.schema(T.StructType([*source.schema.fields, *SPLIT_FIELDS])).parquet(path)
+    some_row = stored.select("split_of").first()
+    parts = some_row["split_of"] if some_row else 1
+    touched = [r["split_no"] for r in _split(source, key, parts).select("split_no").distinct().collect()]
+    if touched:
+        merged = merge(stored.where(F.col("split_no").isin(touched)).drop(*SPLIT_COLUMNS), source)
+        table_overwrite(_split(merged, key, parts), staging)
+        _write_parts(table_scan(spark, staging), path, "dynamic")

@@ -1,13 +1,16 @@
 """Upserts and change batches on small made-up silver rows."""
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from spark_curate.operators import upsert
 from spark_curate.plans.lakehouse import change_silver
-from spark_curate.schema import FIELDS, SILVER_COLUMNS
+from spark_curate.schema import FIELDS, KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from spark_curate.session import Workspace
+from spark_curate.sources import tables as layer
 
 SILVER = ", ".join(f"{c} {'date' if c.endswith('_date') else 'int' if c == 'duration_days' else 'string'}"
                    for c in SILVER_COLUMNS)
@@ -104,3 +107,40 @@ def test_batches_at_once_equal_one_merge_after_another(spark, seed):
         assert sorted(current, key=repr) == sorted((r for r in state if r[0]), key=repr)
     final = [list(r) for r in changed.final().select("request_id", "venue", "city").collect()]
     assert sorted(final, key=repr) == sorted(state, key=repr)
+
+
+def stored_files(path):
+    return {str(f) for f in Path(path).rglob("*.parquet")}
+
+
+def test_a_small_change_rewrites_few_files_of_a_split_layer(spark):
+    ws = Workspace(spark)
+    target = spark.createDataFrame([silver_row(f"G{i}") for i in range(2000)] + [silver_row(None)] * 500, SILVER)
+    layer.write_split(target, ws.silver, KEY, parts=64)
+    before = stored_files(ws.silver)
+    source = upsert.prepare_changes(spark.createDataFrame(
+        [change(f"G{i * 7}", "new", None) for i in range(7)] + [change("N", "n", "n"), change(None, "n", "n")] + [change("O", "o", "o")], CHANGES))
+    layer.update_split(source, ws.silver, KEY, ws.staging("merge"), upsert.merge_upsert)
+    assert len(before) >= 64 and len(before & stored_files(ws.silver)) >= len(before) - 10
+    merged = layer.scan_split(spark, ws.silver, SILVER_SCHEMA)
+    assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, upsert.merge_upsert(target, source).collect()))
+
+
+def test_a_refused_change_leaves_a_split_layer_alone(spark):
+    ws = Workspace(spark)
+    layer.write_split(spark.createDataFrame([silver_row("A"), silver_row("B")], SILVER), ws.silver, KEY, parts=4)
+    before = stored_files(ws.silver)
+    twice = upsert.prepare_changes(spark.createDataFrame([change("A", "1", "1"), change("A", "2", "2", cid=1)], CHANGES))
+    with pytest.raises(upsert.AmbiguousMatchError):
+        layer.update_split(twice, ws.silver, KEY, ws.staging("merge"), upsert.merge_upsert)
+    assert stored_files(ws.silver) == before
+
+
+def test_a_split_layer_may_be_empty(spark):
+    ws = Workspace(spark)
+    layer.write_split(spark.createDataFrame([], SILVER), ws.silver, KEY, parts=4)
+    source = upsert.prepare_changes(spark.createDataFrame([change("A", "1", "1")], CHANGES))
+    layer.update_split(source.limit(0), ws.silver, KEY, ws.staging("nothing"), upsert.merge_upsert)
+    assert layer.scan_split(spark, ws.silver, SILVER_SCHEMA).count() == 0
+    layer.update_split(source, ws.silver, KEY, ws.staging("merge"), upsert.merge_upsert)
+    assert [r["request_id"] for r in layer.scan_split(spark, ws.silver, SILVER_SCHEMA).collect()] == ["A"]
