@@ -54,6 +54,12 @@ def test_links_connect_all_near_fingerprints(spark, monkeypatch):
         assert sorted(n + 1 for n in found.values()) == sorted(n for n in sizes.values() if n > 1)
 
 
+def test_entries_are_not_sent_to_the_driver(spark):
+    links = linked_fingerprints(spark.range(50).select(F.xxhash64("id").alias("fingerprint")), 4)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chain_has_one_root(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["root"] for r in component_roots(chain).collect()} == {0}
