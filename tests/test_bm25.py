@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from spark_curate.operators import bm25, documents
@@ -25,6 +26,15 @@ def brute_force(chunks, questions, k=6, epsilon=0.25):
     return best, floor
 
 
+def test_a_later_chunk_must_score_higher_to_count():
+    best = bm25._Best(1, k=2)
+    best.add(np.array([0]), np.array([[1.0, 3.0, 1.0, 2.0]]), first=0)
+    assert best.chunks.tolist() == [[1, 3]]
+    assert 2.0000004 < best.to_beat()[0] < 2.000001
+    best.add(np.array([0]), np.array([[2.0, 3.0]]), first=4)
+    assert best.chunks.tolist() == [[1, 5]]
+
+
 @pytest.mark.parametrize("negative", [False, True])
 def test_best_chunks_equal_brute_force_whatever_the_floor(spark, monkeypatch, negative):
     monkeypatch.setattr(bm25, "CHUNKS", 7)  # many blocks, so that most are skipped
