@@ -45,7 +45,15 @@ def test_knn_exact_matches_brute_force(spark):
 
 def test_kmeans_cells_are_a_fixed_point(spark):
     c, _, coll, _ = _data(spark, n=200)
-    cells = vectors.kmeans_cells(coll, k=8).orderBy("cell_id").collect()
+    _is_fixed_point(c, vectors.kmeans_cells(coll, k=8).orderBy("cell_id").collect())
+
+
+def test_cells_settle_however_many_passes_they_need(spark):
+    c, _, coll, _ = _data(spark, n=200)
+    _is_fixed_point(c, vectors.kmeans_cells(coll, k=8, max_iter=1).orderBy("cell_id").collect())
+
+
+def _is_fixed_point(c, cells):
     centers = np.array([r["centroid"] for r in cells])
     assert len(cells) == 8 and sum(r["members"] for r in cells) == 200 and all(r["members"] > 0 for r in cells)
     cf = c.astype(np.float32).astype(np.float64)
