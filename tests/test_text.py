@@ -78,3 +78,21 @@ def test_chunks_of_a_very_long_text(spark):
     assert len(chunks[0]["c"]) == n
     assert chunks[0]["c"][0] == "Sentence 0. Sentence 1. Sentence 2." and chunks[0]["c"][-1] == f"Sentence {n - 1}."
     assert [r["c"] for r in chunks[1:]] == [["One."], [""]]
+
+
+def test_white_space_is_the_same_in_every_helper(spark):
+    from spark_curate.functions import text
+
+    points = [c for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame([(c, f"{chr(c)}a{chr(c)}b{chr(c)}") for c in points], "c int, t string")
+    t = F.col("t")
+    found = df.select("c", (text.strip(t) != t).alias("stripped"), (text.collapse(t) == "a b").alias("collapsed"), (F.size(text.tokens(t)) == 2).alias("cut")).collect()
+    white = {c for c in points if chr(c).isspace()}
+    for column in ("stripped", "collapsed", "cut"):
+        assert {r["c"] for r in found if r[column]} == white
+
+
+def test_a_text_is_split_once_for_all_its_chunks(spark):
+    docs = spark.createDataFrame([("d", 0, "A. B.")], "doc_id string, doc_order long, text string").repartition(2)
+    plan = documents.chunk_sentences(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
