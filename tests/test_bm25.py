@@ -51,3 +51,21 @@ def test_best_chunks_equal_brute_force_whatever_the_floor(spark, monkeypatch, ne
     found = bm25.search(index, spark.createDataFrame(list(questions.items()), "query_id long, query_text string")).orderBy("rank").collect()
     assert {q: [r["chunk_id"] for r in found if r["query_id"] == q] for q in {r["query_id"] for r in found}} == {
         q: [f"c{i}" for i in keys] for q, keys in expected.items()}
+
+
+def test_equal_scores_come_in_corpus_order_whatever_the_length():
+    best = bm25._Best(1, k=2)
+    best.add(np.array([0]), np.array([[1.0, 1.0]]), first=0, places=np.array([7, 9]))
+    assert best.may_change(np.array([1.0]), earliest=8).tolist() == [0]
+    assert best.may_change(np.array([1.0]), earliest=10).tolist() == []
+    best.add(np.array([0]), np.array([[0.5, 1.0, 1.0]]), first=2, places=np.array([1, 8, 10]))
+    assert best.chunks.tolist() == [[0, 3]]
+
+
+def test_chunks_are_counted_where_they_lie(spark):
+    chunks = spark.createDataFrame([("a_0", 0, 0, "X y x"), ("a_1", 0, 1, "  "), ("b_0", 1, 0, "y\u2003Z")],
+                                   "chunk_id string, doc_order long, chunk_no int, text string")
+    forward = bm25.forward_index(documents.token_lists(chunks))
+    assert "Exchange" not in forward._jdf.queryExecution().executedPlan().toString()
+    assert {r["chunk_id"]: (r["len"], {t["term"]: t["tf"] for t in r["terms"]}) for r in forward.collect()} == {
+        "a_0": (3, {"x": 2, "y": 1}), "a_1": (0, {}), "b_0": (2, {"y": 1, "z": 1})}
