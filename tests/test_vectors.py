@@ -89,3 +89,16 @@ def test_knn_approx_recall_on_the_registry_vectors(spark, sf001):
     for r in approx_rows:
         if (r["query_id"], r["chunk_id"]) in scores:
             assert r["score"] == pytest.approx(scores[(r["query_id"], r["chunk_id"])], rel=1e-6)
+
+
+def test_nearest_chunks_equal_brute_force_with_ties(spark):
+    rng = np.random.default_rng(3)
+    points = rng.integers(-2, 3, (400, 3)).astype(float)  # few directions, so that many scores tie
+    asked = rng.normal(size=(20, 3))
+    chunks = spark.createDataFrame([(f"c{i:03}", p.tolist()) for i, p in enumerate(points)], "chunk_id string, embedding array<float>").repartition(3)
+    questions = spark.createDataFrame([(i, q.tolist()) for i, q in enumerate(asked)], "query_id long, embedding array<double>")
+    usable = np.flatnonzero(points.any(axis=1))
+    scores = asked @ points[usable].T / np.linalg.norm(asked, axis=1)[:, None] / np.linalg.norm(points[usable], axis=1)
+    found = vectors.knn_exact(chunks, questions, k=6).orderBy("query_id", "rank").collect()
+    expected = [f"c{usable[j]:03}" for row in scores for j in np.lexsort((usable, -row.round(6)))[:6]]
+    assert [r["chunk_id"] for r in found] == expected
