@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spark_curate.operators import bm25, documents
@@ -69,3 +70,25 @@ def test_chunks_are_counted_where_they_lie(spark):
     assert "Exchange" not in forward._jdf.queryExecution().executedPlan().toString()
     assert {r["chunk_id"]: (r["len"], {t["term"]: t["tf"] for t in r["terms"]}) for r in forward.collect()} == {
         "a_0": (3, {"x": 2, "y": 1}), "a_1": (0, {}), "b_0": (2, {"y": 1, "z": 1})}
+
+
+def test_a_question_reads_only_the_chunks_it_needs(monkeypatch):
+    most = np.array([[1.0, 5.0, 2.0], [1.0, 5.0, 2.0], [0.0, 0.0, 0.0]])
+    lists = bm25._lists_to_read(most, np.array([4.0, -np.inf, 0.0]), np.array([[0, 1, 2]] * 3), none=3)
+    assert lists.tolist() == [[3, 1, 3], [0, 1, 2], [0, 1, 2]]
+    starts, members = np.array([0, 3, 5, 6, 6]), np.array([0, 1, 2, 1, 3, 0])
+    pairs = [list(zip(row.tolist(), hit.tolist())) for row, hit in bm25._listed_pairs(lists[:2], starts, members)]
+    assert pairs == [[(0, 1), (0, 3), (1, 0), (1, 1), (1, 2), (1, 1), (1, 3), (1, 0)]]
+    monkeypatch.setattr(bm25, "PAIRS", 1)  # one question at a time
+    assert [pairs[0][:2], pairs[0][2:]] == [list(zip(row.tolist(), hit.tolist())) for row, hit in bm25._listed_pairs(lists[:2], starts, members)]
+
+
+def test_chunks_that_no_question_tells_apart_are_scored_once():
+    chunks = [("a", 3, {"x": 1, "p": 2}), ("b", 3, {"q": 2, "x": 1}), ("c", 3, {"x": 2, "p": 1}), ("d", 3, {"x": 1, "r": 2}), ("e", 4, {"x": 1, "r": 3}),
+              ("f", 4, {}), ("g", 4, {"x": 1, "s": 3})]
+    rows = [{"chunk_id": c, "len": n, "terms": [{"term": t, "tf": tf} for t, tf in terms.items()]} for c, n, terms in chunks]
+    schema = pa.schema({"chunk_id": pa.string(), "len": pa.int64(), "terms": pa.list_(pa.struct({"term": pa.string(), "tf": pa.int64()}))})
+    batches = pa.Table.from_pylist(rows, schema).to_batches(max_chunksize=2)
+    for k, expected in (1, "acef"), (2, "abcefg"):
+        kept = bm25._first_of_each_kind(iter(batches), pa.array(["x", "y"]), k)
+        assert "".join(c for b in kept for c in b.column("chunk_id").to_pylist()) == expected
