@@ -60,6 +60,11 @@ def test_entries_are_not_sent_to_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_components_are_not_sent_to_the_driver(spark):
+    plan = near_duplicates(documents(spark), shingle=4, distance=4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chain_has_one_root(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["root"] for r in component_roots(chain).collect()} == {0}
